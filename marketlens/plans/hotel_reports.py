@@ -216,10 +216,12 @@ def nps_by_period(counts: DataFrame) -> DataFrame:
     summed once, so there is one aggregation instead of six unions.
     """
     d = F.col("response_date")
-    periods = F.explode(F.array(
-        F.struct(F.lit("day").alias("period_type"), d.alias("period_start")),
-        F.struct(F.lit("week").alias("period_type"), F.to_date(F.date_trunc("week", d)).alias("period_start")),
-        F.struct(F.lit("month").alias("period_type"), F.trunc(d, "month").alias("period_start"))))
+    def period(kind: str, start):
+        return F.named_struct(F.lit("period_type"), F.lit(kind), F.lit("period_start"), start)
+
+    periods = F.explode(F.array(period("day", d),
+                                period("week", F.to_date(F.date_trunc("week", d))),
+                                period("month", F.trunc(d, "month"))))
     fanned = (counts.select(periods.alias("_p"), "brand",
                             F.explode(F.array(F.lit("All"), F.col("segment"))).alias("category"),
                             "promoters", "passives", "detractors", "responses")
