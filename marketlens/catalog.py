@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.plans import customers as cu
 from marketlens.plans import hotel_quality as hq
 from marketlens.plans import hotel_reports as hr
 from marketlens.tables import Tables
@@ -102,3 +103,89 @@ def hotel_key_conflicts(spark: SparkSession, base: str) -> DataFrame:
 def sales_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return hq.sales_reconciliation(t.hotel_bookings, hr.daily_sales(t.hotel_bookings, t.hotels))
+
+
+# ---------------------------------------------------------------- customer feature table
+
+WINDOW_END = "2025-06-30"
+
+
+def order_item_base(spark: SparkSession, base: str, end: str = WINDOW_END) -> DataFrame:
+    t = Tables(spark, base)
+    return cu.order_item_base(t.retail_orders, t.order_items, t.order_returns, end)
+
+
+def latest_returns(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return cu.latest_returns(t.order_returns, t.retail_orders)
+
+
+def ticket_contacts(spark: SparkSession, base: str, end: str = WINDOW_END) -> DataFrame:
+    t = Tables(spark, base)
+    rows = cu.base_rows(t.retail_orders, t.order_items, t.order_returns, end)
+    return cu.ticket_contacts(rows, t.service_cases)
+
+
+def latest_csat(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return cu.latest_csat(t.service_cases, t.retail_orders)
+
+
+def mean_csat(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return cu.mean_csat(t.service_cases, t.retail_orders)
+
+
+def order_nps(spark: SparkSession, base: str, end: str = WINDOW_END) -> DataFrame:
+    return cu.order_nps(Tables(spark, base).retail_orders, end).drop("created_at")
+
+
+def latest_nps(spark: SparkSession, base: str, end: str = WINDOW_END) -> DataFrame:
+    t = Tables(spark, base)
+    return cu.latest_nps(t.retail_orders, t.order_items, t.order_returns, end)
+
+
+def order_summary(spark: SparkSession, base: str, end: str = WINDOW_END) -> DataFrame:
+    t = Tables(spark, base)
+    return cu.order_summary(cu.base_rows(t.retail_orders, t.order_items, t.order_returns, end))
+
+
+def return_summary(spark: SparkSession, base: str, end: str = WINDOW_END) -> DataFrame:
+    t = Tables(spark, base)
+    rows = cu.base_rows(t.retail_orders, t.order_items, t.order_returns, end)
+    return cu.return_summary(rows, cu.latest_returns(t.order_returns, t.retail_orders))
+
+
+def cancellation_summary(spark: SparkSession, base: str, end: str = WINDOW_END) -> DataFrame:
+    t = Tables(spark, base)
+    rows = cu.base_rows(t.retail_orders, t.order_items, t.order_returns, end)
+    return cu.cancellation_summary(rows, t.order_items)
+
+
+def discount_summary(spark: SparkSession, base: str, end: str = WINDOW_END) -> DataFrame:
+    t = Tables(spark, base)
+    return cu.discount_summary(cu.base_rows(t.retail_orders, t.order_items, t.order_returns, end))
+
+
+def exchange_summary(spark: SparkSession, base: str, end: str = WINDOW_END) -> DataFrame:
+    t = Tables(spark, base)
+    rows = cu.base_rows(t.retail_orders, t.order_items, t.order_returns, end)
+    return cu.exchange_summary(rows, t.order_returns)
+
+
+def customer_location(spark: SparkSession, base: str, end: str = WINDOW_END) -> DataFrame:
+    t = Tables(spark, base)
+    return cu.customer_location(t.retail_orders, t.stores, end)
+
+
+def customer_360(spark: SparkSession, base: str, end: str = WINDOW_END) -> DataFrame:
+    t = Tables(spark, base)
+    return cu.customer_360(t.retail_orders, t.order_items, t.order_returns, t.service_cases, t.stores, end)
+
+
+def behaviour_flags(spark: SparkSession, base: str, end: str = WINDOW_END) -> DataFrame:
+    return cu.behaviour_flags(customer_360(spark, base, end))
+
+
+def behaviour_ratios(spark: SparkSession, base: str, end: str = WINDOW_END) -> DataFrame:
+    return cu.behaviour_ratios(customer_360(spark, base, end))

@@ -102,3 +102,41 @@ def seeded_order_key(key: Column | str, seed: int) -> Column:
     """
     col = F.col(key) if isinstance(key, str) else key
     return F.xxhash64(F.lit(int(seed)), col.cast("string"))
+
+
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                  payload: Sequence[str]) -> DataFrame:
+    """One row per key: the payload of the row that sorts first on ``order``
+    (ascending expressions; see :func:`descending_time` and :func:`nulls_last`).
+
+    A grouped ``min`` over a struct: it combines on the map side, so one key
+    holding a large share of the rows never lands whole in a single task.
+    """
+    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
+                      *[F.col(c).alias(c) for c in payload])
+    out = df.groupBy(*keys).agg(F.min(packed).alias("_row"))
+    return out.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload])
+
+
+def nulls_last(c: Column | str) -> Column:
+    """Sort key putting null values after every other value."""
+    col = F.col(c) if isinstance(c, str) else c
+    return col.isNull()
+
+
+def descending_time(c: Column | str) -> Column:
+    """Ascending sort key ordering timestamps from latest down (null stays null)."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.lit(0) - F.unix_micros(col.cast("timestamp"))
+
+
+def descending_number(c: Column | str) -> Column:
+    """Ascending sort key ordering numbers from largest down."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.lit(0) - col
+
+
+def descending_date(c: Column | str) -> Column:
+    """Ascending sort key ordering dates from latest down."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.lit(0) - F.unix_date(col)
