@@ -9,10 +9,15 @@ run for a different day.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.plans import customers as cu
 from marketlens.plans import hotel_quality as hq
 from marketlens.plans import hotel_reports as hr
+from marketlens.plans import profiling as pf
+from marketlens.operators.stats import stratified_split
+from marketlens.session import materialise
+from marketlens.sources.sinks import write_csv
 from marketlens.tables import Tables
 
 AS_OF = "2025-07-01"
@@ -189,3 +194,108 @@ def behaviour_flags(spark: SparkSession, base: str, end: str = WINDOW_END) -> Da
 
 def behaviour_ratios(spark: SparkSession, base: str, end: str = WINDOW_END) -> DataFrame:
     return cu.behaviour_ratios(customer_360(spark, base, end))
+
+
+# ---------------------------------------------------------------- customer profiling
+
+def _matrix(spark: SparkSession, base: str, end: str) -> DataFrame:
+    return pf.behaviour_matrix(customer_360(spark, base, end))
+
+
+def behaviour_matrix(spark: SparkSession, base: str, end: str = WINDOW_END) -> DataFrame:
+    return _matrix(spark, base, end)
+
+
+def approx_winsor_bounds(spark: SparkSession, base: str, end: str = WINDOW_END) -> DataFrame:
+    return pf.approx_winsor_bounds(customer_360(spark, base, end))
+
+
+def stratified_holdout(spark: SparkSession, base: str, end: str = WINDOW_END, seed: int = 7) -> DataFrame:
+    return pf.stratified_holdout(_matrix(spark, base, end), seed)
+
+
+def _fitted_pca(spark: SparkSession, base: str, end: str):
+    matrix = materialise(_matrix(spark, base, end))
+    return matrix, pf.fit_pca(matrix)
+
+
+def behaviour_pca_variance(spark: SparkSession, base: str, end: str = WINDOW_END) -> DataFrame:
+    matrix, model = _fitted_pca(spark, base, end)
+    return pf.pca_variance(matrix, model)
+
+
+def pca_loadings(spark: SparkSession, base: str, end: str = WINDOW_END) -> DataFrame:
+    _, model = _fitted_pca(spark, base, end)
+    return pf.pca_loadings(spark, model)
+
+
+def behaviour_kmeans(spark: SparkSession, base: str, end: str = WINDOW_END, seed: int = 11) -> DataFrame:
+    matrix, model = _fitted_pca(spark, base, end)
+    return pf.kmeans_clusters(pf.pca_scores(matrix, model), seed=seed).select("customer_id", "cluster")
+
+
+def cluster_index(spark: SparkSession, base: str, end: str = WINDOW_END) -> DataFrame:
+    rows = _matrix(spark, base, end).withColumn("_class", pf.digit_class("customer_id"))
+    return pf.cluster_index(rows, "_class")
+
+
+def _forest(spark: SparkSession, base: str, end: str, seed: int):
+    matrix = materialise(pf.planted_label(_matrix(spark, base, end)))
+    split = stratified_split(matrix, "customer_id", "label", 0.7, seed)
+    model = pf.fit_forest(split.where(F.col("split") == "train"))
+    return split, model
+
+
+def profile_classifier(spark: SparkSession, base: str, end: str = WINDOW_END, seed: int = 7,
+                       model_path: str | None = None) -> DataFrame:
+    split, model = _forest(spark, base, end, seed)
+    if model_path:
+        model.write().overwrite().save(model_path)
+    return pf.predict(model, split).select("customer_id", "split", "label", "predicted")
+
+
+def feature_importance(spark: SparkSession, base: str, end: str = WINDOW_END, seed: int = 7,
+                       csv_path: str | None = None) -> DataFrame:
+    _, model = _forest(spark, base, end, seed)
+    out = pf.feature_importance(spark, model)
+    if csv_path:
+        write_csv(out, csv_path)
+    return out
+
+
+def classification_metrics(spark: SparkSession, base: str, end: str = WINDOW_END) -> DataFrame:
+    c = F.col("customer_id")
+    rows = _matrix(spark, base, end).select(
+        F.when(F.substring(c, -2, 1).isin("7", "8", "9"), "test").otherwise("train").alias("split"),
+        pf.digit_class(c).alias("actual"), pf.digit_sum_class(c).alias("predicted"))
+    return pf.classification_metrics(rows)
+
+
+def customer_score(spark: SparkSession, base: str, end: str = WINDOW_END,
+                   csv_path: str | None = None) -> DataFrame:
+    matrix = materialise(_matrix(spark, base, end))
+    if csv_path:
+        write_csv(pf.score_bounds(matrix), csv_path)
+    return pf.customer_score(matrix)
+
+
+def profile_labels(spark: SparkSession, base: str, end: str = WINDOW_END) -> DataFrame:
+    scored = customer_score(spark, base, end).withColumn("class", pf.digit_class("customer_id"))
+    return pf.profile_labels(scored, "class").select("customer_id", "class", "score", "profile",
+                                                     "profile_name")
+
+
+PREVIOUS_WINDOW_END = "2024-12-31"
+
+
+def profile_upsert(spark: SparkSession, base: str, end: str = WINDOW_END,
+                   previous_end: str = PREVIOUS_WINDOW_END) -> DataFrame:
+    t = Tables(spark, base)
+    previous = cu.customer_location(t.retail_orders, t.stores, previous_end)
+    current = cu.customer_location(t.retail_orders, t.stores, end)
+    return pf.upsert_profiles(previous, current).select("customer_id", "city", "location_type", "status")
+
+
+def customer_profiling(spark: SparkSession, base: str, end: str = WINDOW_END,
+                       previous: DataFrame | None = None, seed: int = 7) -> DataFrame:
+    return pf.customer_profiling(customer_360(spark, base, end), previous, seed)

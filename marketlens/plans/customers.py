@@ -12,6 +12,7 @@ spread over every task instead of one.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -353,11 +354,16 @@ def customer_360(orders: DataFrame, items: DataFrame, returns: DataFrame, cases:
     return out.select(*CUSTOMER_360_COLUMNS)
 
 
+def nps_band(recent_nps: Column | str) -> Column:
+    """Unknown without a score, else Promoter (9+), Passive (7-8) or Detractor."""
+    nps = F.col(recent_nps) if isinstance(recent_nps, str) else recent_nps
+    return (F.when(nps.isNull(), "Unknown").when(nps >= 9, "Promoter").when(nps >= 7, "Passive")
+            .otherwise("Detractor"))
+
+
 def behaviour_flags(customers: DataFrame) -> DataFrame:
     """NPS class, repeat and online flags, detractor status, location and satisfaction."""
-    nps = F.col("recent_nps")
-    cls = (F.when(nps.isNull(), "Unknown").when(nps >= 9, "Promoter").when(nps >= 7, "Passive")
-           .otherwise("Detractor"))
+    cls = nps_band("recent_nps")
     return customers.select(
         "customer_id", cls.alias("nps_class"),
         F.when(F.col("orders") != 1, 1).otherwise(0).alias("repeat_flag"),
@@ -372,14 +378,14 @@ RATIO_COLUMNS = ["net_total_discount", "asp", "refund_per_sales", "return_items_
                  "cancelled_orders_frac", "exchange_items_frac", "discount_per_sales"]
 
 
-def behaviour_ratios(customers: DataFrame) -> DataFrame:
+def behaviour_ratios(customers: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Per-customer ratios on zero-filled measures; x/0 gives 0, rounding is
-    half to even at 2 places (``asp`` at 0 places)."""
+    half to even at 2 places (``asp`` at 0 places). ``carry`` columns pass through."""
     numeric = [f.name for f in customers.schema.fields
-               if f.name != "customer_id" and f.dataType.typeName() in
+               if f.name != "customer_id" and f.name not in carry and f.dataType.typeName() in
                ("long", "integer", "double", "decimal")]
-    c = customers.select("customer_id", *[F.coalesce(F.col(n).cast("double"), F.lit(0.0)).alias(n)
-                                          for n in numeric])
+    c = customers.select("customer_id", *carry,
+                         *[F.coalesce(F.col(n).cast("double"), F.lit(0.0)).alias(n) for n in numeric])
     c = c.withColumns({"net_sales": F.greatest("net_sales", F.lit(0.0)),
                        "gross_sales": F.greatest("gross_sales", F.lit(0.0))})
 
@@ -393,7 +399,7 @@ def behaviour_ratios(customers: DataFrame) -> DataFrame:
     asp_num = F.col("net_sales") - F.col("refund_amount") - F.col("cancelled_net")
     asp_den = F.col("items") - F.col("returned_items") - F.col("cancelled_items")
     return c.select(
-        "customer_id", ntd.alias("net_total_discount"),
+        "customer_id", *carry, ntd.alias("net_total_discount"),
         F.greatest(ratio(asp_num, asp_den, 0), F.lit(0.0)).alias("asp"),
         ratio("refund_amount", "net_sales").alias("refund_per_sales"),
         ratio("returned_items", "items").alias("return_items_frac"),

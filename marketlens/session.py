@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC so zone-less timestamps cut to the same
@@ -73,3 +74,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     recompute from the saved copy rather than from the sources."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Keep ``df`` for repeated passes (model fits read their input many times).
+
+    With a shared checkpoint folder configured, the rows are checkpointed
+    there, which also cuts the lineage so a lost executor does not replay
+    the whole feature plan; otherwise they are persisted in memory and disk.
+    """
+    spark = df.sparkSession
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir")
+    if path:
+        spark.sparkContext.setCheckpointDir(path)
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
