@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from marketlens.plans import customers as cu
 from marketlens.plans import hotel_quality as hq
 from marketlens.plans import hotel_reports as hr
+from marketlens.plans import lookalike as la
 from marketlens.plans import profiling as pf
+from marketlens.plans import segments as sg
 from marketlens.operators.stats import stratified_split
 from marketlens.session import materialise
 from marketlens.sources.sinks import write_csv
@@ -299,3 +301,68 @@ def profile_upsert(spark: SparkSession, base: str, end: str = WINDOW_END,
 def customer_profiling(spark: SparkSession, base: str, end: str = WINDOW_END,
                        previous: DataFrame | None = None, seed: int = 7) -> DataFrame:
     return pf.customer_profiling(customer_360(spark, base, end), previous, seed)
+
+
+# ---------------------------------------------------------------- segments and look-alike
+
+def lifetime_features(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    return sg.lifetime_features(Tables(spark, base).customer_snapshot, as_of)
+
+
+def lifetime_matrix(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    return sg.lifetime_matrix(lifetime_features(spark, base, as_of))
+
+
+def cluster_summary(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    rows = lifetime_features(spark, base, as_of).withColumn(
+        "_cluster", (F.substring("customer_id", -1, 1).cast("int") % 4).cast("string"))
+    return sg.cluster_summary(rows, "_cluster")
+
+
+def value_tiers(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    rows = lifetime_features(spark, base, as_of).withColumn(
+        "cluster", (F.substring("customer_id", -1, 1).cast("int") % 4).cast("int"))
+    return sg.value_tiers(rows).select("customer_id", "segment", "cluster", "tier", "tier_code")
+
+
+def segment_clustering(spark: SparkSession, base: str, as_of: str = AS_OF, seed: int = 5,
+                       summary_path: str | None = None) -> DataFrame:
+    return sg.segment_clustering(lifetime_features(spark, base, as_of), seed, summary_path=summary_path)
+
+
+def buyer_cohorts(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    return la.buyer_cohorts(lifetime_features(spark, base, as_of))
+
+
+def _lookalike_values(spark: SparkSession, base: str, as_of: str) -> DataFrame:
+    return la.long_values(lifetime_features(spark, base, as_of))
+
+
+def cohort_densities(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    return la.cohort_densities(_lookalike_values(spark, base, as_of))
+
+
+def binned_cohort_densities(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    return la.binned_cohort_densities(_lookalike_values(spark, base, as_of))
+
+
+def divergence_weights(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    return la.divergence_weights(cohort_densities(spark, base, as_of))
+
+
+def target_centre(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    values = _lookalike_values(spark, base, as_of)
+    return la.target_centre(la.scaled_values(values), la.divergence_weights(la.cohort_densities(values)))
+
+
+def lookalike_similarity(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    values = _lookalike_values(spark, base, as_of)
+    scaled = la.scaled_values(values)
+    weights = la.divergence_weights(la.cohort_densities(values))
+    return la.lookalike_similarity(scaled, weights, la.target_centre(scaled, weights))
+
+
+def lookalike_scores(spark: SparkSession, base: str, as_of: str = AS_OF,
+                     centres_path: str | None = None) -> DataFrame:
+    scores, _ = la.lookalike_job(lifetime_features(spark, base, as_of), centres_path)
+    return scores
