@@ -8,6 +8,8 @@ run for a different day.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from marketlens.plans import customers as cu
 from marketlens.plans import hotel_quality as hq
 from marketlens.plans import hotel_reports as hr
 from marketlens.plans import lookalike as la
+from marketlens.plans import pricing as pr
 from marketlens.plans import profiling as pf
 from marketlens.plans import segments as sg
 from marketlens.operators.stats import stratified_split
@@ -366,3 +369,126 @@ def lookalike_scores(spark: SparkSession, base: str, as_of: str = AS_OF,
                      centres_path: str | None = None) -> DataFrame:
     scores, _ = la.lookalike_job(lifetime_features(spark, base, as_of), centres_path)
     return scores
+
+
+# ---------------------------------------------------------------- pricing
+
+PRICING_END = pr.PRICING_END
+
+
+def _candidates(t: Tables, end: str) -> DataFrame:
+    return pr.pricing_candidates(t.order_items, t.retail_orders, t.products,
+                                 pr.day_prices(t.price_history), end=end,
+                                 recent_after=_days_before(end, 30))
+
+
+def _days_before(day: str, days: int) -> str:
+    return (dt.date.fromisoformat(day) - dt.timedelta(days=days)).isoformat()
+
+
+def pricing_candidates(spark: SparkSession, base: str, end: str = PRICING_END) -> DataFrame:
+    return _candidates(Tables(spark, base), end)
+
+
+def _units(t: Tables, end: str) -> DataFrame:
+    return pr.daily_units(t.order_items, pr.day_prices(t.price_history), _candidates(t, end), end=end)
+
+
+def daily_units(spark: SparkSession, base: str, end: str = PRICING_END) -> DataFrame:
+    return _units(Tables(spark, base), end)
+
+
+def average_cost(spark: SparkSession, base: str, end: str = PRICING_END) -> DataFrame:
+    t = Tables(spark, base)
+    return pr.average_cost(t.products, _candidates(t, end), since=_days_before(end, 30))
+
+
+def sales_calendar(spark: SparkSession, base: str, end: str = PRICING_END) -> DataFrame:
+    return pr.sales_calendar(_units(Tables(spark, base), end))
+
+
+def forecast_holdout(spark: SparkSession, base: str, end: str = PRICING_END) -> DataFrame:
+    return pr.forecast_holdout(sales_calendar(spark, base, end))
+
+
+def trend_forecast(spark: SparkSession, base: str, end: str = PRICING_END) -> DataFrame:
+    return pr.trend_forecast(sales_calendar(spark, base, end))
+
+
+def backtest_folds(spark: SparkSession, base: str, end: str = PRICING_END) -> DataFrame:
+    return pr.backtest_folds(forecast_holdout(spark, base, end))
+
+
+def backtest_metrics(spark: SparkSession, base: str, end: str = PRICING_END) -> DataFrame:
+    calendar = sales_calendar(spark, base, end)
+    return pr.backtest_metrics(calendar, pr.backtest_folds(pr.forecast_holdout(calendar)))
+
+
+def tune_forecast(spark: SparkSession, base: str, end: str = PRICING_END) -> DataFrame:
+    return pr.tune_forecast(forecast_holdout(spark, base, end))
+
+
+def naive_forecast(spark: SparkSession, base: str, end: str = PRICING_END) -> DataFrame:
+    return pr.naive_forecast(forecast_holdout(spark, base, end))
+
+
+def forecast_errors(spark: SparkSession, base: str, end: str = PRICING_END) -> DataFrame:
+    calendar = sales_calendar(spark, base, end)
+    holdout = pr.forecast_holdout(calendar)
+    return pr.forecast_errors(holdout, pr.moving_average_forecast(calendar), pr.naive_forecast(holdout))
+
+
+def _baseline(t: Tables, end: str) -> DataFrame:
+    units = _units(t, end)
+    return pr.demand_baseline(units, pr.moving_average_forecast(pr.sales_calendar(units)))
+
+
+def demand_baseline(spark: SparkSession, base: str, end: str = PRICING_END) -> DataFrame:
+    return _baseline(Tables(spark, base), end)
+
+
+def price_runs(spark: SparkSession, base: str, end: str = PRICING_END) -> DataFrame:
+    return pr.price_runs(daily_units(spark, base, end))
+
+
+def _current(t: Tables, end: str) -> DataFrame:
+    return pr.current_price(pr.price_runs(_units(t, end)), _baseline(t, end))
+
+
+def current_price(spark: SparkSession, base: str, end: str = PRICING_END) -> DataFrame:
+    return _current(Tables(spark, base), end)
+
+
+def price_elasticity(spark: SparkSession, base: str, end: str = PRICING_END) -> DataFrame:
+    return pr.price_elasticity(_baseline(Tables(spark, base), end))
+
+
+def elasticity_inference(spark: SparkSession, base: str, end: str = PRICING_END) -> DataFrame:
+    baseline = _baseline(Tables(spark, base), end)
+    return pr.elasticity_inference(baseline, pr.price_elasticity(baseline))
+
+
+def _optimal(t: Tables, end: str) -> DataFrame:
+    baseline = _baseline(t, end)
+    fits = pr.price_elasticity(baseline)
+    costs = pr.average_cost(t.products, _candidates(t, end), since=_days_before(end, 30))
+    return pr.optimal_price(_current(t, end), fits, pr.elasticity_inference(baseline, fits), costs)
+
+
+def optimal_price(spark: SparkSession, base: str, end: str = PRICING_END) -> DataFrame:
+    return _optimal(Tables(spark, base), end)
+
+
+def profit_uplift(spark: SparkSession, base: str, end: str = PRICING_END) -> DataFrame:
+    t = Tables(spark, base)
+    return pr.profit_uplift(_optimal(t, end), _current(t, end))
+
+
+def price_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    return pr.price_conflicts(Tables(spark, base).price_history)
+
+
+def price_recommendations(spark: SparkSession, base: str, end: str = PRICING_END) -> DataFrame:
+    t = Tables(spark, base)
+    return pr.price_recommendations(t.order_items, t.retail_orders, t.products, t.price_history,
+                                    end=end, recent_after=_days_before(end, 30))
