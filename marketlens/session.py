@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC so zone-less timestamps cut to the same
@@ -49,44 +48,29 @@ def apply_runtime_conf(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    The cluster names it; jobs never pick a machine-local folder themselves.
+    Where the session names none, a folder of the warehouse serves, because all
+    executors reach the warehouse too.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
     if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir")
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the configured checkpoint folder, or ``fallback`` only when none is set."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir")
-    if not path:
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")):
         spark.conf.set("spark.checkpoint.dir", fallback)
     return checkpoint_dir(spark)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder so lost executors
-    recompute from the saved copy rather than from the sources."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def materialise(df: DataFrame) -> DataFrame:
     """Keep ``df`` for repeated passes (model fits read their input many times).
 
-    With a shared checkpoint folder configured, the rows are checkpointed
-    there, which also cuts the lineage so a lost executor does not replay
-    the whole feature plan; otherwise they are persisted in memory and disk.
+    The rows go to the shared checkpoint folder, which also cuts the lineage, so
+    a lost executor does not replay the whole feature plan.
     """
-    spark = df.sparkSession
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir")
-    if path:
-        spark.sparkContext.setCheckpointDir(path)
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
