@@ -25,8 +25,8 @@ from marketlens.llm.tasks import annotate
 
 # The split pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_STATES = 100_000  # states kept before they are made anew
-MOST_WORDS = 600_000  # words whose ids a worker remembers
+MOST_STATES = 400_000  # states kept before they are made anew
+MOST_WORDS = 1_500_000  # words whose ids a worker remembers
 START = -1
 
 
