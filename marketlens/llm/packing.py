@@ -9,6 +9,9 @@ Pieces then find their place by their rank among the pieces of their length.
 from __future__ import annotations
 
 import heapq
+import string
+import struct
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,56 +23,54 @@ from tokenizers import Tokenizer
 
 from marketlens.llm.tasks import slices, stored
 
-CACHED = 800_000  # words whose ids a worker remembers
-BETWEEN = b"\x01"  # stands between words that are encoded together
+CACHED = 1_500_000  # words whose ids a worker remembers
+SIGNS = string.punctuation.encode()
+# Characters that byte-level vocabularies write for bytes that aren't printable in Latin-1.
+HIDDEN = [*range(33), *range(127, 161), 173]
+WRITTEN = {byte: 256 + i for i, byte in enumerate(HIDDEN)}
 PIECES = "doc_id long, doc_tokens long, start long, length long, ids binary"
 
 
-class WordEncoder:
-    """Encodes texts word by word and remembers the ids of words seen before.
+class WordIds(dict):
+    """Ids (little-endian unsigned 32-bit) of lower-cased words, found when first asked for.
 
-    For tokenizers that drop white space and lower-case texts, the ids of a text
-    are those of its words in order, so only new words reach the tokenizer.
+    For byte-level tokenizers that drop white space and lower-case texts, the ids
+    of a text are those of its words in order, so only new words reach the
+    tokenizer. Of these, words of small letters go straight to its BPE model,
+    since its other steps would leave them as they are.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.between, = self.ids(BETWEEN)
-        self.known: dict[bytes, bytes] = {}
-
-    def ids(self, text: bytes) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4")
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit numbers."""
-        words = [text.lower().split() for text in texts]
-        if len(self.known) > CACHED:
-            self.known.clear()
-        self.learn(set().union(*words) - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
-
-    def learn(self, new: set[bytes]) -> None:
-        """Encode new words, many in one call; a full stop or comma after a letter is a word of its own."""
-        ended = {w for w in new if w[-1:] in b".," and w[-2:-1].isalnum()}
-        plain = list((new - ended) | ({w[:-1] for w in ended} | {b".", b","}) - self.known.keys())
-        for w in [w for w in plain if BETWEEN in w]:
-            self.known[w] = self.ids(w).tobytes()
-        plain = [w for w in plain if BETWEEN not in w]
-        for at in range(0, len(plain), 1000):
-            part = plain[at:at + 1000]
-            ids = self.ids((b" " + BETWEEN + b" ").join(part))
-            cuts = np.flatnonzero(ids == self.between).tolist()
-            data = ids.tobytes()
-            self.known.update((w, data[4 * low + 4:4 * high])
-                              for w, low, high in zip(part, [-1, *cuts], [*cuts, len(ids)]))
-        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in ended)
+        self.model = self.tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        head = word.rstrip(SIGNS)
+        text = head.decode()
+        last = unicodedata.normalize("NFC", text[-1:].lower())  # may end in a mark, which joins the signs
+        if head != word and last.isalnum():  # signs after a letter or digit are encoded by themselves
+            ids = self[head] + self[word[len(head):]]
+        elif head == word and text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
+            found = self.model.tokenize(text if text.isascii() else word.decode("latin-1").translate(WRITTEN))
+            ids = struct.pack(f"<{len(found)}I", *[token.id for token in found])
+        else:
+            found = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
+        self[word] = ids
+        return ids
+
+    def encode(self, text: bytes) -> bytes:
+        """Ids of a whole text."""
+        if len(self) > CACHED:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.lower().split()))
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
-    """The encoder of a tokenizer file, kept between the tasks of a worker."""
-    return WordEncoder(path)
+def word_ids(path: str) -> WordIds:
+    """The word ids of a tokenizer file, kept between the tasks of a worker."""
+    return WordIds(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, most: int = 2048) -> DataFrame:
@@ -82,12 +83,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, most: int = 2
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer)
+        known = word_ids(tokenizer)
         for rows in slices(batches):
             texts = rows.column(1).cast(pa.binary()).to_pylist()
             out = []
-            for doc, ids in zip(rows.column(0).to_pylist(), encoder.encode([t or b"" for t in texts])):
-                ids += end
+            for doc, text in zip(rows.column(0).to_pylist(), texts):
+                ids = known.encode(text or b"") + end
                 out += [(doc, len(ids) // 4, at // 4, min(most, (len(ids) - at) // 4), ids[at:at + 4 * most])
                         for at in range(0, len(ids), 4 * most)]
             if out:
