@@ -125,7 +125,7 @@ def place_lengths(histogram: dict[int, int], capacity: int) -> list[tuple[int, i
     return places
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, ranked_together: int = 500_000) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048, ranked_together: int = 10_000) -> DataFrame:
     """Give every row of ``pieces`` a sequence_id and an offset in that sequence.
 
     ``pieces`` has doc_id, start and length, 1 to ``capacity``; other columns are
