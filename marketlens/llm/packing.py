@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from marketlens.llm.tasks import slices, stored
 
-CACHED = 1_500_000  # words whose ids a worker remembers
+CACHED = 600_000  # words whose ids a worker remembers
 SIGNS = string.punctuation.encode()
 # Characters that byte-level vocabularies write for bytes that aren't printable in Latin-1.
 HIDDEN = [*range(33), *range(127, 161), 173]
