@@ -17,8 +17,7 @@ from marketlens.llm.tasks import stored
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove documents that the classifier, learnt from ``labels``, finds toxic."""
-    labelled = table(spark, tables_dir, "labels").select("doc_id", "toxic").join(docs.select("doc_id", "text"), "doc_id")
-    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(labelled))
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, table(spark, tables_dir, "labels")))
     return scored.where("score < 0.5").select(docs.columns)
 
 

@@ -53,9 +53,8 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels outside the held-out fifth."""
     docs = table(spark, tables_dir, "documents")
-    labelled = (table(spark, tables_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-                .join(docs.select("doc_id", "text"), "doc_id"))
-    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(labelled), keep=["doc_id"])
+    model = toxicity.fit_toxicity(docs, table(spark, tables_dir, "labels").where(~held_out()))
+    scored = toxicity.score_toxicity(docs, model, keep=["doc_id"])
     return scored.select("doc_id", held_out(), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -132,12 +132,12 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, pairs: list[tuple[np.ndarray,
     return ToxicityModel(weights, float(bias))
 
 
-def fit_toxicity(labelled: DataFrame, per_class: int = 4000, groups: list[list[str]] | None = None,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, groups: list[list[str]] | None = None,
                  penalty: float = 10.0) -> ToxicityModel:
-    """Learn from ``labelled`` (text, toxic 0 or 1).
+    """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0 or 1) marks.
 
-    The fit reads a bounded sample: the ``per_class`` texts of each class with
-    the lowest hashes. Rows with a null text or label are ignored.
+    The fit reads a bounded sample: of each class the ``per_class`` labels whose
+    ids have the lowest hashes. Rows with a null id, text or label are ignored.
     """
     groups = GROUPS if groups is None else groups
 
@@ -149,9 +149,11 @@ def fit_toxicity(labelled: DataFrame, per_class: int = 4000, groups: list[list[s
                              pa.list_(pa.binary()))
             yield pa.record_batch([rows.column(0), own, swaps], names=["toxic", "own", "swaps"])
 
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("text"))
-    sample = (labelled.where("text is not null and toxic in (0, 1)").select(F.col("toxic").cast("int"), "text")
-              .withColumn("_at", F.row_number().over(order)).where(F.col("_at") <= per_class)
+    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = (labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"))
+              .withColumn("_at", F.row_number().over(order)).where(F.col("_at") <= per_class).drop("_at"))
+    # At most two rows per ``per_class`` are broadcast, so the texts needn't be shuffled to find the sample.
+    sample = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
               .select("toxic", "text").mapInArrow(read, "toxic int, own binary, swaps array<binary>").collect())
     sample.sort(key=lambda r: (r.toxic, bytes(r.own)))
     rows = [np.frombuffer(r.own, "<i4") for r in sample]
