@@ -15,11 +15,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.llm.tasks import annotate, slices
+from marketlens.llm.tasks import annotate, lowest_per_key, slices
 
 BUCKETS = 4096
 UNKNOWN = "und"
@@ -83,10 +83,9 @@ def fit_languages(labelled: DataFrame, per_language: int = 400, clusters: int =
             counts = [trigrams(t).astype("<f4").tobytes() for t in rows.column(1).cast(pa.binary()).to_pylist()]
             yield pa.record_batch([rows.column(0), pa.array(counts, pa.binary())], names=["lang", "counts"])
 
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = (labelled.where("text is not null and lang is not null").select("lang", "text")
-              .withColumn("_at", F.row_number().over(order)).where(F.col("_at") <= per_language)
-              .select("lang", "text").mapInArrow(count, "lang string, counts binary").collect())
+    usable = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("_hash"))
+    sample = (lowest_per_key(usable, "lang", "_hash", per_language).select("lang", "text")
+              .mapInArrow(count, "lang string, counts binary").collect())
     counts = np.array([np.frombuffer(r.counts, "<f4") for r in sample], float).reshape(-1, BUCKETS)
     languages = np.array([r.lang for r in sample])
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1

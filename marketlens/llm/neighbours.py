@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.tasks import slices, stored
+from marketlens.llm.tasks import lowest_per_key, slices, stored
 from marketlens.llm.vectors import matrix, usable
 
 SHARD = 8192  # vectors of one graph
@@ -132,8 +132,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, beam: int = 160
     since no others can be among the nearest.
     """
     own = vectors.where(usable("embedding")).select(F.col("vec_id").cast("long"), "embedding")
-    order = Window.partitionBy("embedding").orderBy("vec_id")
-    distinct = stored(own.withColumn("_at", F.row_number().over(order)).where(F.col("_at") <= k + 1)
+    distinct = stored(lowest_per_key(own, "embedding", "vec_id", k + 1)
                       .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
                       .withColumn("size", F.size("embedding")))
     sizes = distinct.groupBy("size").agg(F.ceil(F.count("*") / SHARD).cast("int").alias("shards"))

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,6 +52,19 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def lowest_per_key(df: DataFrame, key: str, order: str, most: int) -> DataFrame:
+    """The ``most`` rows with the lowest ``order`` for each value of ``key``.
+
+    Rows are first ranked in 64 buckets of each key, so no task sees all rows of
+    a frequent one.
+    """
+    bucket = F.pmod(F.xxhash64(order), F.lit(64))
+    for parts in ([key, bucket], [key]):
+        at = F.row_number().over(Window.partitionBy(*parts).orderBy(order))
+        df = df.withColumn("_at", at).where(F.col("_at") <= most).drop("_at")
+    return df
+
+
 def paired_parts(df: DataFrame, key: str, by: str, most: int) -> DataFrame:
     """Split groups of ``key`` over ``most`` rows so that all their pairs still meet.
 

@@ -17,11 +17,11 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.llm.tasks import annotate, slices
+from marketlens.llm.tasks import annotate, lowest_per_key, slices
 
 BUCKETS = 1 << 20
 WORD = re.compile(r"[^\W\d_]+")
@@ -149,10 +149,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, grou
                              pa.list_(pa.binary()))
             yield pa.record_batch([rows.column(0), own, swaps], names=["toxic", "own", "swaps"])
 
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"))
-              .withColumn("_at", F.row_number().over(order)).where(F.col("_at") <= per_class).drop("_at"))
-    # At most two rows per ``per_class`` are broadcast, so the texts needn't be shuffled to find the sample.
+    usable = labels.where("doc_id is not null and toxic in (0, 1)").select(
+        "doc_id", F.col("toxic").cast("int"), F.xxhash64("doc_id").alias("_hash"))
+    chosen = lowest_per_key(usable, "toxic", "_hash", per_class).drop("_hash")
+    # At most ``2 * per_class`` rows are broadcast, so the texts needn't be shuffled to find the sample.
     sample = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
               .select("toxic", "text").mapInArrow(read, "toxic int, own binary, swaps array<binary>").collect())
     sample.sort(key=lambda r: (r.toxic, bytes(r.own)))
