@@ -16,10 +16,9 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.llm.tasks import annotate, lowest_per_key, slices
+from marketlens.llm.tasks import annotate, sampled, slices
 
 BUCKETS = 4096
 UNKNOWN = "und"
@@ -73,19 +72,18 @@ def centres(vectors: np.ndarray, clusters: int, rounds: int = 12) -> np.ndarray:
 
 
 def fit_languages(labelled: DataFrame, per_language: int = 400, clusters: int = 4) -> LanguageModel:
-    """Learn centroids from ``labelled`` (text, lang).
+    """Learn centroids from ``labelled`` (doc_id, text, lang).
 
-    The fit reads a bounded sample: the ``per_language`` texts of each language
-    with the lowest hashes. Rows with a null text or language are ignored.
+    The fit reads a bounded sample: of each language the ``per_language`` texts
+    whose ids have the lowest hashes. Rows with a null id, text or language are ignored.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
             counts = [trigrams(t).astype("<f4").tobytes() for t in rows.column(1).cast(pa.binary()).to_pylist()]
             yield pa.record_batch([rows.column(0), pa.array(counts, pa.binary())], names=["lang", "counts"])
 
-    usable = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("_hash"))
-    sample = (lowest_per_key(usable, "lang", "_hash", per_language).select("lang", "text")
-              .mapInArrow(count, "lang string, counts binary").collect())
+    sample = sampled(labelled, labelled, "lang", per_language).mapInArrow(count, "lang string, counts binary").collect()
+    sample.sort(key=lambda r: (r.lang, bytes(r.counts)))
     counts = np.array([np.frombuffer(r.counts, "<f4") for r in sample], float).reshape(-1, BUCKETS)
     languages = np.array([r.lang for r in sample])
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1

@@ -65,6 +65,18 @@ def lowest_per_key(df: DataFrame, key: str, order: str, most: int) -> DataFrame:
     return df
 
 
+def sampled(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """``label`` and text of a bounded sample: of each label the ``most`` ids with the lowest hashes.
+
+    Only ids and labels are ranked and the chosen ones broadcast, ``most`` for
+    each label, so texts aren't shuffled. Null ids, labels and texts are left out.
+    """
+    usable = labels.select("doc_id", F.col(label).alias("_label"), F.xxhash64("doc_id").alias("_hash")).dropna()
+    chosen = lowest_per_key(usable, "_label", "_hash", most).select("doc_id", "_label")
+    return (docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .select(F.col("_label").alias(label), "text"))
+
+
 def paired_parts(df: DataFrame, key: str, by: str, most: int) -> DataFrame:
     """Split groups of ``key`` over ``most`` rows so that all their pairs still meet.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.llm.tasks import annotate, lowest_per_key, slices
+from marketlens.llm.tasks import annotate, sampled, slices
 
 BUCKETS = 1 << 20
 WORD = re.compile(r"[^\W\d_]+")
@@ -149,12 +149,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, grou
                              pa.list_(pa.binary()))
             yield pa.record_batch([rows.column(0), own, swaps], names=["toxic", "own", "swaps"])
 
-    usable = labels.where("doc_id is not null and toxic in (0, 1)").select(
-        "doc_id", F.col("toxic").cast("int"), F.xxhash64("doc_id").alias("_hash"))
-    chosen = lowest_per_key(usable, "toxic", "_hash", per_class).drop("_hash")
-    # At most ``2 * per_class`` rows are broadcast, so the texts needn't be shuffled to find the sample.
-    sample = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
-              .select("toxic", "text").mapInArrow(read, "toxic int, own binary, swaps array<binary>").collect())
+    marked = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"))
+    sample = (sampled(docs, marked, "toxic", per_class)
+              .mapInArrow(read, "toxic int, own binary, swaps array<binary>").collect())
     sample.sort(key=lambda r: (r.toxic, bytes(r.own)))
     rows = [np.frombuffer(r.own, "<i4") for r in sample]
     pairs = [(own, np.frombuffer(s, "<i4")) for own, r in zip(rows, sample) for s in r.swaps]

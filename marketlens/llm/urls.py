@@ -69,20 +69,21 @@ def host_reputations(hosts: DataFrame, outcomes: DataFrame, z: float = 1.64) ->
         "host", F.substring_index("host", ".", -2).alias("domain"), F.substring_index("host", ".", -1).alias("suffix"),
         F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("bad", F.lit(0)).alias("bad")))
     total = counts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
-    prior, above = F.lit((total.bad or 0) / (total.n or 1)), counts
-    for level in ("suffix", "domain"):
-        groups = counts.groupBy(level).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"), F.first("suffix").alias("up"))
-        weight = strength(groups.where("n > 0"))
-        if level == "domain":
-            groups = groups.join(above.select(F.col("suffix").alias("up"), "share"), "up")
-            prior = F.col("share")
-        above = groups.select(level, ((F.col("bad") + weight * prior) / (F.col("n") + weight)).alias("share"))
+    share, known = F.lit((total.bad or 0) / (total.n or 1)), counts
+    for level in ("domain", "suffix"):
+        groups = counts.groupBy(level).agg(F.sum("n").alias(f"{level}_n"), F.sum("bad").alias(f"{level}_bad"))
+        known = known.join(groups, level)
+    # Each level's prior leaves out what the level below has counted, so that no page counts twice.
+    levels = [("suffix_", "domain_", counts.groupBy("suffix")), ("domain_", "", counts.groupBy("domain"))]
+    for above, below, groups in levels:
+        weight = strength(groups.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).where("n > 0"))
+        n, bad = (F.col(f"{above}{c}") - F.col(f"{below}{c}") for c in ("n", "bad"))
+        share = (bad + weight * share) / (n + weight)
     weight = strength(counts.where("n > 0"))
-    size = F.col("n") + weight
-    mean = (F.col("bad") + weight * F.col("share")) / size
-    return counts.join(above, "domain").select("host", "n", mean.alias("bad_share")).withColumn(
-        "bad_share_low", F.greatest(F.lit(0.0), F.col("bad_share") - z * F.sqrt(
-            F.col("bad_share") * (1 - F.col("bad_share")) / (F.col("n") + weight + 1))))
+    mean = (F.col("bad") + weight * share) / (F.col("n") + weight)
+    deviation = F.sqrt(F.col("bad_share") * (1 - F.col("bad_share")) / (F.col("n") + weight + 1))
+    return known.select("host", "n", mean.alias("bad_share")).withColumn(
+        "bad_share_low", F.greatest(F.lit(0.0), F.col("bad_share") - z * deviation))
 
 
 def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], most_bad: float = 0.5) -> DataFrame:
