@@ -76,15 +76,15 @@ def window_entropy(string: Column) -> Column:
     return F.aggregate(steps, empty, slide).best
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
-    """Add ``spans`` to ``docs`` (text): start, kind, end of each secret, in order.
+def find_secrets(docs: DataFrame, into: str = "spans") -> DataFrame:
+    """Add a column ``into`` to ``docs`` (text): start, kind, end of each secret, in order.
 
     ``kind`` is assign, access, hex or entropy; ends are exclusive. Spans of high
     entropy that touch one of a known form are left out; known forms may overlap.
-    Null and empty texts have none. A column named ``spans`` is replaced.
+    Null and empty texts have none. A column of that name is replaced.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.drop("spans")
+    rows = docs.drop(into)
     known = [long_enough(found(text, pattern, i), pattern, least, group)
              for i, (pattern, least, group) in enumerate(KINDS.values())]
     rows = rows.withColumns({"_known": F.concat(*known), "_strings": found(text, CANDIDATE, len(KINDS))})
@@ -95,18 +95,18 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     names = F.array(*map(F.lit, [*KINDS, "entropy"]))
     spans = F.transform(F.array_sort(F.concat("_known", "_strings")), lambda s: F.struct(
         s.start.alias("start"), F.get(names, s.kind).alias("kind"), s.end.alias("end")))
-    return rows.withColumn("spans", spans).drop("_known", "_strings")
+    return rows.withColumn(into, spans).drop("_known", "_strings")
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """Replace each secret in ``text`` by a mask; touching spans share one. Null texts stay null."""
-    rows = find_secrets(docs)
+    rows = find_secrets(docs, into="_spans")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    done = F.aggregate("spans", start, lambda a, s: F.struct(
+    done = F.aggregate("_spans", start, lambda a, s: F.struct(
         F.greatest(a.at, s.end).alias("at"),
         F.when(s.start < a.at, a.out).otherwise(F.concat(
             a.out, F.substring(F.col("text"), a.at + 1, s.start - a.at), F.lit(MASK))).alias("out")))
-    rows = rows.withColumn("_done", F.when(F.size("spans") > 0, done))
+    rows = rows.withColumn("_done", F.when(F.size("_spans") > 0, done))
     rest = F.substring(F.col("text"), F.col("_done.at") + 1, F.length("text"))
     return rows.withColumn("text", F.when(F.col("_done").isNull(), F.col("text")).otherwise(
-        F.concat("_done.out", rest))).drop("spans", "_done").select(docs.columns)
+        F.concat("_done.out", rest))).drop("_spans", "_done").select(docs.columns)
