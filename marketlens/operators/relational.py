@@ -13,21 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimension sides below this many rows are broadcast; larger ones take a
-# shuffled join. The bound is checked on the data, never assumed.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def size_checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A side over the bound is
-    returned unchanged, so the planner falls back to a shuffled join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    latest: bool = True) -> DataFrame:

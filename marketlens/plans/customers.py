@@ -24,7 +24,6 @@ from marketlens.operators.relational import (
     descending_time,
     first_per_key,
     nulls_last,
-    size_checked_broadcast,
 )
 
 MONEY_SUM = "DECIMAL(28,2)"
@@ -302,9 +301,9 @@ def customer_location(orders: DataFrame, stores: DataFrame, end: str | dt.date,
     of their latest in-window order with a known city."""
     o = orders.where(in_window("created_at", end, months) & F.col("customer_id").isNotNull()).select(
         "customer_id", "order_id", "created_at", "store_id", "postal_code")
-    by_store = size_checked_broadcast(stores.select(
+    by_store = (stores.select(
         "store_id", F.col("city").alias("_s_city"), F.col("metropolitan").alias("_s_metro")))
-    by_postal = size_checked_broadcast(stores.where(F.col("postal_code").isNotNull()).select(
+    by_postal = (stores.where(F.col("postal_code").isNotNull()).select(
         "postal_code", F.col("store_id").alias("_p_store"), F.col("city").alias("_p_city"),
         F.col("metropolitan").alias("_p_metro")))
     rows = (o.join(by_store, "store_id", "left").join(by_postal, "postal_code", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import day_from_file_name
-from marketlens.operators.relational import latest_per_key, size_checked_broadcast
+from marketlens.operators.relational import latest_per_key
 from marketlens.plans.hotel_reports import (
     MONEY_SUM,
     current_bookings,
@@ -34,7 +34,7 @@ BOOKING_REASONS = ["missing_hotel", "unknown_hotel", "negative_amount", "bad_sta
 
 def booking_checks(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
     """Current bookings with a ``reason`` column: the first failed check, or null."""
-    known = size_checked_broadcast(
+    known = (
         hotel_dimension(hotels, []).distinct().withColumn("_known", F.lit(True)))
     rows = current_bookings(bookings).join(known, ["brand", "hotel_id"], "left")
     hid = F.col("hotel_id")
@@ -88,7 +88,7 @@ def hotel_key_conflicts(hotels: DataFrame) -> DataFrame:
 
 def sales_reconciliation(bookings: DataFrame, report: DataFrame) -> DataFrame:
     """Feed totals against daily-sales report totals per day and brand."""
-    feed = current_bookings(bookings).groupBy("booking_date", "brand").agg(
+    feed = current_bookings(bookings, ["booking_date", "brand", "gmv", "room_nights"]).groupBy("booking_date", "brand").agg(
         F.coalesce(F.sum("gmv"), F.lit(0)).cast(MONEY_SUM).alias("feed_gmv"),
         F.coalesce(F.sum("room_nights"), F.lit(0)).cast("bigint").alias("feed_room_nights"))
     rep = report.groupBy("booking_date", "brand").agg(

@@ -22,7 +22,6 @@ from marketlens.operators.relational import (
     drop_null_keys,
     group_sums,
     latest_per_key,
-    size_checked_broadcast,
 )
 
 MONEY_SUM = "DECIMAL(28,2)"
@@ -53,15 +52,29 @@ def as_date(value: str | dt.date) -> dt.date:
 
 # ---------------------------------------------------------------- inputs
 
-def current_bookings(bookings: DataFrame) -> DataFrame:
+def current_bookings(bookings: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The latest version of each booking: greatest ``ingested_at`` per ``booking_id``.
 
-    Exact repeated rows collapse to one. Computed as a grouped max over a
+    Exact repeated rows collapse to one. ``columns`` names what the caller needs,
+    by default all; the others are never read. Computed as a grouped max over a
     struct, which combines map-side, so re-sent bookings never gather in one task.
     """
+    if columns is not None:
+        bookings = bookings.select("booking_id", "ingested_at", *columns)
     return latest_per_key(bookings, ["booking_id"], ["ingested_at"])
 
 
+def bookings_between(bookings: DataFrame, first: Column, last: Column, columns: Sequence[str]) -> DataFrame:
+    """Current bookings with a date from ``first`` to ``last``.
+
+    Only bookings with some version in those days can be among them, so the
+    versions of all others aren't compared.
+    """
+    inside = F.col("booking_date").between(first, last)
+    seen = bookings.where(inside).select("booking_id").distinct()
+    return current_bookings(bookings.join(seen, "booking_id", "left_semi"), ["booking_date", *columns]).where(inside)
+
+
 def hotel_dimension(hotels: DataFrame, attrs: Sequence[str] = HOTEL_ATTRS) -> DataFrame:
     """Hotels keyed by (brand, hotel_id): brand A by ``hotel_id_a``, B by ``hotel_id_b``.
 
@@ -79,7 +92,7 @@ def hotel_dimension(hotels: DataFrame, attrs: Sequence[str] = HOTEL_ATTRS) -> Da
 def match_hotels(fact: DataFrame, hotels: DataFrame, attrs: Sequence[str],
                  how: str = "left", id_col: str = "hotel_id") -> DataFrame:
     """Join feed rows to the hotel attributes ``attrs`` of their brand's id (exact text)."""
-    dim = size_checked_broadcast(hotel_dimension(hotels, attrs).withColumnRenamed(
+    dim = (hotel_dimension(hotels, attrs).withColumnRenamed(
         "hotel_id", id_col))
     clash = [a for a in attrs if a in fact.columns]
     return fact.drop(*clash).join(dim, ["brand", id_col], how)
@@ -135,7 +148,8 @@ def daily_sales(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
     """Bookings, room nights and money per booking date, brand, price bucket,
     segment and cluster. Unmatched hotels take the defaults."""
     keys = ["booking_date", "brand", "price_bucket", "segment", "cluster"]
-    rows = match_hotels(current_bookings(bookings), hotels, ["price_bucket", "segment", "cluster"])
+    rows = match_hotels(current_bookings(bookings, ["booking_date", "brand", "hotel_id", *SALES_MEASURES]),
+                        hotels, ["price_bucket", "segment", "cluster"])
     rows = with_defaults(rows, SALES_DEFAULTS)
     return group_sums(rows, keys, SALES_MEASURES).select(*keys, *SALES_MEASURES)
 
@@ -154,9 +168,8 @@ def pnl_detail(bookings: DataFrame, hotels: DataFrame, as_of: str | dt.date) ->
     day = as_date(as_of)
     keys = ["booking_date", "brand", "master_code", "hotel_name", "city", "star_rating",
             "city_tier", "chain", "cluster", "price_bucket", "segment", "pay_mode"]
-    recent = current_bookings(bookings).where(
-        F.col("booking_date").between(F.lit(day - dt.timedelta(days=7)),
-                                      F.lit(day - dt.timedelta(days=1))))
+    recent = bookings_between(bookings, F.lit(day - dt.timedelta(days=7)), F.lit(day - dt.timedelta(days=1)),
+                              ["brand", "hotel_id", "pay_mode", *PNL_MEASURES])
     attrs = ["master_code", "hotel_name", "city", "star_rating", "city_tier", "chain", "cluster",
              "price_bucket", "segment"]
     rows = match_hotels(recent, hotels, attrs, how="inner")
@@ -167,7 +180,7 @@ def pnl_detail(bookings: DataFrame, hotels: DataFrame, as_of: str | dt.date) ->
 def city_bookings(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
     """Room nights and money per day, brand and geography; rows without city or state drop."""
     keys = ["booking_date", "brand", "city", "state", "city_tier", "city_type", "cluster"]
-    rows = match_hotels(current_bookings(bookings), hotels,
+    rows = match_hotels(current_bookings(bookings, ["booking_date", "brand", "hotel_id", *CITY_MEASURES]), hotels,
                         ["city", "state", "city_tier", "city_type", "cluster"])
     rows = drop_null_keys(with_defaults(rows, CITY_DEFAULTS), keys)
     return group_sums(rows, keys, CITY_MEASURES).select(*keys, *CITY_MEASURES)
@@ -202,7 +215,8 @@ def nps_counts(surveys: DataFrame, hotels: DataFrame) -> DataFrame:
 def rating_production(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
     """Room nights per day, brand and review-rating band; unrated in '<=2'."""
     keys = ["booking_date", "brand", "rating_band"]
-    rows = match_hotels(current_bookings(bookings), hotels, ["rating_band"])
+    rows = match_hotels(current_bookings(bookings, ["booking_date", "brand", "hotel_id", "room_nights"]),
+                        hotels, ["rating_band"])
     rows = rows.withColumn("rating_band", F.coalesce("rating_band", F.lit(UNRATED_BAND)))
     return group_sums(rows, keys, {"room_nights": "BIGINT"}).select(*keys, "room_nights")
 
@@ -263,7 +277,7 @@ def cluster_snapshot(bookings: DataFrame, visits: DataFrame, hotels: DataFrame,
     """Production of each cluster for the last seven days and for yesterday."""
     day = as_date(as_of)
     d7, d1 = F.lit(day - dt.timedelta(days=7)), F.lit(day - dt.timedelta(days=1))
-    b = match_hotels(current_bookings(bookings).where(F.col("booking_date").between(d7, d1)),
+    b = match_hotels(bookings_between(bookings, d7, d1, ["brand", "hotel_id", "room_nights", "gmv"]),
                      hotels, ["cluster"], how="inner").select(
         "cluster", F.col("booking_date").alias("day"), "room_nights", "gmv",
         F.lit(None).cast("bigint").alias("visits"), F.lit(None).cast("bigint").alias("orders"))

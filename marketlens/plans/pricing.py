@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.distributions import t_critical, t_p_value
 from marketlens.operators.forecast import fit_and_predict
-from marketlens.operators.relational import first_per_key, size_checked_broadcast
+from marketlens.operators.relational import first_per_key
 from marketlens.session import materialise
 
 MONEY_SUM = "DECIMAL(28,2)"
@@ -66,9 +66,6 @@ CHANGEPOINT_SCALES = (0.001, 0.01, 0.1, 0.3, 0.5)
 SEASONALITY_SCALES = (0.01, 0.1, 1.0, 5.0, 10.0)
 DEFAULT_CHANGEPOINT_SCALE = 0.05
 DEFAULT_SEASONALITY_SCALE = 10.0
-# Tuning scores the rolling 10% of shortest horizons (days 1-2 of 20); pass
-# all_horizons=True to score every horizon.
-TUNE_HORIZON_SHARE = 0.1
 
 
 def _ts(day: str) -> Column:
@@ -164,7 +161,7 @@ def pricing_candidates(order_items: DataFrame, retail_orders: DataFrame, product
     total = per_product.agg(F.sum("items").alias("_total")).withColumn("_k", F.lit(1))
     shared = per_product.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k").withColumn(
         "volume_share", F.try_divide(F.col("items") * F.lit(100.0), F.col("_total")))
-    ranges = size_checked_broadcast(products.select("product_id", "range_type"))
+    ranges = products.select("product_id", "range_type")
     return (shared.join(ranges, "product_id")
             .where(F.col("range_type").isin(*PRICED_RANGE_TYPES)
                    & F.col("distinct_prices").isin(*PRICE_COUNTS))
@@ -176,7 +173,7 @@ def pricing_candidates(order_items: DataFrame, retail_orders: DataFrame, product
 def daily_units(order_items: DataFrame, prices: DataFrame, candidates: DataFrame,
                 start: str = PRICING_START, end: str = PRICING_END) -> DataFrame:
     """Items per candidate product, day and price (all order types and classes)."""
-    keep = size_checked_broadcast(candidates.select("product_id").distinct())
+    keep = candidates.select("product_id").distinct()
     items = (_item_days(order_items, start, end).select("product_id", "item_day")
              .join(keep, "product_id", "left_semi"))
     per_day = items.groupBy("product_id", "item_day").agg(F.count(F.lit(1)).alias("units"))
@@ -432,7 +429,7 @@ def profit_uplift(optimal: DataFrame, current: DataFrame) -> DataFrame:
 
 def keep_product_ids(df: DataFrame, products: DataFrame) -> DataFrame:
     """Rows of ``df`` whose product is in ``products`` (a checked-size semi-join)."""
-    return df.join(size_checked_broadcast(products.select("product_id").distinct()), "product_id",
+    return df.join(products.select("product_id").distinct(), "product_id",
                    "left_semi")
 
 
@@ -509,7 +506,7 @@ SCORE_SCHEMA = ("product_id BIGINT, grid_index INT, changepoint_scale DOUBLE, "
                 "seasonality_scale DOUBLE, rmse DOUBLE, folds BIGINT")
 
 
-def _score_group(horizon: int, scored_horizons: int):
+def _score_group(horizon: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ds")
         days = _days(pdf["ds"])
@@ -520,7 +517,7 @@ def _score_group(horizon: int, scored_horizons: int):
         for cutoff in _days(pd.Series(pdf["cutoffs"].iloc[0])):
             fit = days <= cutoff
             ahead = np.arange(cutoff + np.timedelta64(1, "D"),
-                              cutoff + np.timedelta64(scored_horizons + 1, "D"))
+                              cutoff + np.timedelta64(horizon + 1, "D"))
             pred = fit_and_predict(days[fit], y[fit], ahead, cps, sps)["yhat"].to_numpy()
             actual = pd.Series(y, index=days).reindex(ahead).to_numpy()
             ok = ~np.isnan(actual) & ~np.isnan(pred)
@@ -535,8 +532,7 @@ def _score_group(horizon: int, scored_horizons: int):
     return run
 
 
-def grid_scores(holdout: DataFrame, horizon: int = FOLD_HORIZON, period: int = FOLD_PERIOD,
-                all_horizons: bool = False) -> DataFrame:
+def grid_scores(holdout: DataFrame, horizon: int = FOLD_HORIZON, period: int = FOLD_PERIOD) -> DataFrame:
     """Backtest RMSE of every grid point per product over its rolling-origin folds.
 
     Each (product, grid point) is one group holding one training series and
@@ -546,22 +542,20 @@ def grid_scores(holdout: DataFrame, horizon: int = FOLD_HORIZON, period: int = F
     train = holdout.where(F.col("split") == "train").select("product_id", "ds", "y")
     cutoffs = backtest_folds(holdout, horizon, period).groupBy("product_id").agg(
         F.collect_list("cutoff").alias("cutoffs"))
-    scored = horizon if all_horizons else max(int(round(horizon * TUNE_HORIZON_SHARE)), 1)
     rows = (train.join(cutoffs, "product_id")
             .select("*", F.explode(parameter_grid()).alias("_g"))
             .select("product_id", "ds", "y", "cutoffs", "_g.*"))
     return rows.groupBy("product_id", "grid_index").applyInPandas(
-        _score_group(horizon, scored), SCORE_SCHEMA)
+        _score_group(horizon), SCORE_SCHEMA)
 
 
-def tune_forecast(holdout: DataFrame, horizon: int = FOLD_HORIZON, period: int = FOLD_PERIOD,
-                  all_horizons: bool = False) -> DataFrame:
+def tune_forecast(holdout: DataFrame, horizon: int = FOLD_HORIZON, period: int = FOLD_PERIOD) -> DataFrame:
     """Pick each product's grid point by lowest backtest RMSE, refit on its
     training rows and forecast the whole series plus ``horizon`` days.
 
     Products without a usable fold keep the default flexibility.
     """
-    best = best_params(grid_scores(holdout, horizon, period, all_horizons))
+    best = best_params(grid_scores(holdout, horizon, period))
     train = holdout.where(F.col("split") == "train")
     # Predict over every calendar day (test days included) from the
     # train-only fit: extend by the holdout length plus the horizon.
@@ -583,14 +577,11 @@ def tune_forecast(holdout: DataFrame, horizon: int = FOLD_HORIZON, period: int =
 def price_recommendations(order_items: DataFrame, retail_orders: DataFrame, products: DataFrame,
                           price_history: DataFrame, start: str = PRICING_START,
                           end: str = PRICING_END, recent_after: str = RECENT_AFTER,
-                          min_items: int = FORECAST_MIN_ITEMS,
-                          all_horizons: bool = False) -> DataFrame:
+                          min_items: int = FORECAST_MIN_ITEMS) -> DataFrame:
     """Recommended price per candidate product, with expected profit and fit statistics.
 
     Conflicting snapshot days are quarantined before prices are joined.
-    Products over ``min_items`` items get the tuned trend model; the others
-    keep the seven-row moving average, and ``forecast_model`` says which
-    was used. The small per-day tables (units, forecasts) are materialised
+    Every candidate gets the tuned trend model, however few items it sold. The small per-day tables (units, forecasts) are materialised
     once, since every later step reads them.
     """
     prices = single_day_prices(price_history)
@@ -599,17 +590,8 @@ def price_recommendations(order_items: DataFrame, retail_orders: DataFrame, prod
     units = materialise(daily_units(order_items, prices, candidates, start, end))
     calendar = sales_calendar(units)
     holdout = forecast_holdout(calendar)
-    tuned_ids = candidates.where(F.col("forecast")).select("product_id")
-    tuned = tune_forecast(holdout.join(tuned_ids, "product_id", "left_semi"),
-                          all_horizons=all_horizons).where(F.col("split") != "future")
-    moving = moving_average_forecast(calendar.join(tuned_ids, "product_id", "left_anti"))
-    forecast = materialise(
-        tuned.select("product_id", "ds", "trend", "yhat", F.lit("tuned_trend").alias("forecast_model"),
-                     "changepoint_scale", "seasonality_scale")
-        .unionByName(moving.select("product_id", "ds", "trend", "yhat",
-                                   F.lit("moving_average").alias("forecast_model"),
-                                   F.lit(None).cast("double").alias("changepoint_scale"),
-                                   F.lit(None).cast("double").alias("seasonality_scale"))))
+    forecast = materialise(tune_forecast(holdout).where(F.col("split") != "future").select(
+        "product_id", "ds", "trend", "yhat", "changepoint_scale", "seasonality_scale"))
     baseline = materialise(demand_baseline(units, forecast))
     current = current_price(price_runs(units), baseline)
     fits = price_elasticity(baseline)
@@ -619,7 +601,6 @@ def price_recommendations(order_items: DataFrame, retail_orders: DataFrame, prod
     uplift = profit_uplift(optimal, current)
     errors = forecast_errors(holdout, forecast, naive_forecast(holdout))
     model = forecast.groupBy("product_id").agg(
-        F.first("forecast_model").alias("forecast_model"),
         F.first("changepoint_scale", ignorenulls=True).alias("changepoint_scale"),
         F.first("seasonality_scale", ignorenulls=True).alias("seasonality_scale"))
     return (candidates.select("product_id", "range_type", "items", "distinct_prices",

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import signed_power
-from marketlens.operators.relational import size_checked_broadcast, upsert_by_key
+from marketlens.operators.relational import upsert_by_key
 from marketlens.operators.stats import (
     approx_quantile_bounds,
     clip_to_quantiles,
@@ -268,7 +268,7 @@ def profile_labels(scored: DataFrame, cls: str = "class") -> DataFrame:
     names = F.create_map(*[x for k, v in PROFILE_NAMES.items() for x in (F.lit(k), F.lit(v))])
     table = ranked.select(cls, profile.alias("profile")).withColumn(
         "profile_name", F.element_at(names, F.col("profile")))
-    return scored.join(size_checked_broadcast(table), cls, "left")
+    return scored.join(table, cls, "left")
 
 
 # ---------------------------------------------------------------- upsert

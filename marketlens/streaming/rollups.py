@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlens.operators.relational import size_checked_broadcast
 from marketlens.plans import hotel_reports as hr
 from marketlens.sources.sinks import append_history
 from marketlens.tables import SCHEMAS
@@ -73,7 +72,7 @@ def sales_batch_step(hotels: DataFrame, store: str) -> Callable[[DataFrame, int]
         rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         append_history(rows, paths["raw"], ["booking_date", "batch_id"])
         raw = _stored(spark, paths["raw"], SCHEMAS["hotel_bookings"], "batch_id BIGINT")
-        ids = size_checked_broadcast(batch.select("booking_id").distinct())
+        ids = batch.select("booking_id").distinct()
         # Dates holding any version of a booking in this batch: a re-sent
         # booking under a new date also changes its old date.
         touched = _dates_list(raw.select("booking_id", "booking_date")
@@ -141,7 +140,7 @@ def nps_batch_step(hotels: DataFrame, store: str) -> Callable[[DataFrame, int],
                 .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         raw = _stored(spark, paths["raw"], SCHEMAS["guest_surveys"],
                       "response_date DATE, batch_id BIGINT")
-        ids = size_checked_broadcast(rows.select("response_id").distinct())
+        ids = rows.select("response_id").distinct()
         earlier = (raw.where(F.col("batch_id") < batch_id).select("response_id")
                    .join(ids, "response_id", "left_semi"))
         fresh = rows.join(earlier, "response_id", "left_anti").dropDuplicates(["response_id"])

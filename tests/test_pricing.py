@@ -152,4 +152,6 @@ def test_recommendations_keep_every_candidate(spark, sf001):
     cands = catalog.pricing_candidates(spark, sf001)
     assert sorted(r.product_id for r in rec.select("product_id").collect()) == sorted(
         r.product_id for r in cands.select("product_id").collect())
-    assert rec.where(F.col("forecast_model").isNull()).count() == 0
+    # Every candidate has a tuned model, also those that sold few items.
+    assert rec.where(F.col("changepoint_scale").isNull() | F.col("test_rmse").isNull()).count() == 0
+    assert cands.where(~F.col("forecast")).count() > 0

@@ -73,7 +73,7 @@ def test_stratified_holdout_exact(spark, sf001):
     counts = df.groupBy("label").agg(F.count("*").alias("n"),
                                      F.count_if(F.col("split") == "train").alias("t")).collect()
     for r in counts:
-        assert r["t"] == int(np.floor(0.7 * r["n"]))
+        assert r["t"] == 7 * r["n"] // 10
     again = catalog.stratified_holdout(spark, sf001, seed=3).repartition(3)
     assert sorted(df.collect()) == sorted(again.collect())
 
