@@ -19,9 +19,10 @@ from marketlens.plans import hotel_reports as hr
 from marketlens.plans import lookalike as la
 from marketlens.plans import pricing as pr
 from marketlens.plans import profiling as pf
+from marketlens.plans import report_history as rh
 from marketlens.plans import segments as sg
 from marketlens.operators.stats import stratified_split
-from marketlens.session import materialise
+from marketlens.session import materialise, new_folder
 from marketlens.sources.sinks import write_csv
 from marketlens.tables import Tables
 
@@ -93,9 +94,41 @@ def booking_upsert(spark: SparkSession, base: str) -> DataFrame:
     return hq.merge_booking_versions(None, t.hotel_bookings)
 
 
+def _quarantined(spark: SparkSession, checked: DataFrame) -> DataFrame:
+    """Write clean and failing rows to a table each, and read the failing ones back."""
+    store = new_folder(spark, "checked")
+    hq.split_checked(checked, f"{store}/clean", f"{store}/quarantine")
+    return spark.read.parquet(f"{store}/quarantine")
+
+
 def booking_validation(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return hq.booking_validation(t.hotel_bookings, t.hotels)
+    return _quarantined(spark, hq.booking_checks(t.hotel_bookings, t.hotels)).select(
+        "booking_id", "brand", "hotel_id", "booking_date", "reason")
+
+
+def survey_validation(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return _quarantined(spark, hq.survey_checks(t.guest_surveys, t.hotels)).select(
+        "response_id", "brand", "hotel_id", "response_date", "score", "reason")
+
+
+def booked_travelled_nights(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    return hq.booked_travelled_nights(Tables(spark, base).hotel_bookings, as_of)
+
+
+def inactive_hotels(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    t = Tables(spark, base)
+    return hq.inactive_hotels(t.hotels, t.hotel_bookings, t.hotel_visits, as_of)
+
+
+def report_history(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Store the reports of all days, run yesterday again, and sum up what is stored."""
+    store, today = new_folder(spark, "reports"), dt.date.fromisoformat(as_of)
+    yesterday = today - dt.timedelta(days=1)
+    rh.run_reports(spark, base, store, dt.date(1900, 1, 1), dt.date(9999, 12, 31), today)
+    rh.run_reports(spark, base, store, yesterday, yesterday, today)
+    return rh.stored_totals(spark, store)
 
 
 def landed_visit_files(spark: SparkSession, base: str) -> DataFrame:
@@ -302,8 +335,10 @@ def profile_upsert(spark: SparkSession, base: str, end: str = WINDOW_END,
 
 
 def customer_profiling(spark: SparkSession, base: str, end: str = WINDOW_END,
-                       previous: DataFrame | None = None, seed: int = 7) -> DataFrame:
-    return pf.customer_profiling(customer_360(spark, base, end), previous, seed)
+                       previous_end: str = PREVIOUS_WINDOW_END, seed: int = 7) -> DataFrame:
+    """Profiles of the window up to ``end``, merged into those of the run up to ``previous_end``."""
+    previous = pf.customer_profiling(customer_360(spark, base, previous_end), None, seed)
+    return pf.customer_profiling(customer_360(spark, base, end), materialise(previous), seed)
 
 
 # ---------------------------------------------------------------- segments and look-alike

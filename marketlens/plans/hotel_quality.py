@@ -11,6 +11,7 @@ from marketlens.functions import day_from_file_name
 from marketlens.operators.relational import latest_per_key
 from marketlens.plans.hotel_reports import (
     MONEY_SUM,
+    clean_visit_lines,
     current_bookings,
     hotel_dimension,
     valid_responses,
@@ -45,12 +46,6 @@ def booking_checks(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason).drop("_known")
 
 
-def booking_validation(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
-    """Failing current bookings with the reason they cannot be reported."""
-    return (booking_checks(bookings, hotels).where(F.col("reason").isNotNull())
-            .select("booking_id", "brand", "hotel_id", "booking_date", "reason"))
-
-
 def landed_visit_files(visits: DataFrame) -> DataFrame:
     """Per file name: its current load, line counts and superseded lines."""
     loads = visits.groupBy("file_name", "loaded_at").agg(
@@ -103,3 +98,54 @@ def sales_reconciliation(bookings: DataFrame, report: DataFrame) -> DataFrame:
         (F.col("report_gmv") - F.col("feed_gmv")).cast(MONEY_SUM).alias("gmv_excess"),
         "feed_room_nights", "report_room_nights",
         (F.col("report_room_nights") - F.col("feed_room_nights")).alias("room_nights_excess"))
+
+
+def survey_checks(surveys: DataFrame, hotels: DataFrame) -> DataFrame:
+    """One row per answer with a ``reason`` why the NPS report can't count it, or null."""
+    attrs = ["price_bucket", "segment", "flag_le_1000", "flag_gs", "flag_alt_accommodation"]
+    complete = F.lit(True)
+    for a in attrs:
+        complete = complete & F.col(a).isNotNull()
+    known = hotel_dimension(hotels, attrs).groupBy("brand", "hotel_id").agg(F.max(complete).alias("_complete"))
+    rows = surveys.dropDuplicates(["response_id"]).join(known, ["brand", "hotel_id"], "left")
+    reason = (F.when(~F.coalesce(F.col("score").between(0, 10), F.lit(False)), "invalid_score")
+              .when(F.coalesce(F.trim("hotel_id"), F.lit("")) == "", "missing_hotel")
+              .when(F.col("_complete").isNull(), "unknown_hotel")
+              .when(~F.col("_complete"), "incomplete_hotel"))
+    return rows.withColumns({"reason": reason, "response_date": F.to_date("responded_at")}).drop("_complete")
+
+
+def split_checked(checked: DataFrame, clean_path: str, quarantine_path: str) -> None:
+    """Write rows that passed their checks to the clean table and the others, with the reason, to quarantine."""
+    checked.where("reason is null").drop("reason").write.mode("overwrite").parquet(clean_path)
+    checked.where("reason is not null").write.mode("overwrite").parquet(quarantine_path)
+
+
+def booked_travelled_nights(bookings: DataFrame, as_of: str) -> DataFrame:
+    """Room nights sold on each day beside room nights stayed that night, per brand, before ``as_of``."""
+    end = F.lit(as_of).cast("date")
+    rows = current_bookings(bookings, ["booking_date", "brand", "checkin", "checkout", "rooms", "room_nights"]).where(
+        F.col("booking_date") < end)
+    last = F.least(F.date_sub("checkout", 1), F.date_sub(end, 1))
+    nights = F.when(last >= F.col("checkin"), F.sequence("checkin", last))
+    none = F.lit(0).cast("bigint")
+    booked = rows.select(F.col("booking_date").alias("day"), "brand", F.col("room_nights").alias("booked"), none.alias("travelled"))
+    stayed = rows.select(F.explode(nights).alias("day"), "brand", none.alias("booked"), F.col("rooms").alias("travelled"))
+    return booked.unionByName(stayed).groupBy("day", "brand").agg(
+        F.coalesce(F.sum("booked"), none).alias("booked_room_nights"),
+        F.coalesce(F.sum("travelled"), none).alias("travelled_room_nights"))
+
+
+def inactive_hotels(hotels: DataFrame, bookings: DataFrame, visits: DataFrame, as_of: str, days: int = 30) -> DataFrame:
+    """Listings without a booking in the ``days`` days before ``as_of``, with their last booking and recent visits."""
+    end = F.lit(as_of).cast("date")
+    last = (current_bookings(bookings, ["booking_date", "brand", "hotel_id"]).where(F.col("booking_date") < end)
+            .groupBy("brand", "hotel_id").agg(F.max("booking_date").alias("last_booking_date")))
+    seen = (clean_visit_lines(visits).where((F.col("visit_date") < end) & (F.col("visit_date") >= F.date_sub(end, days)))
+            .groupBy("brand", "hotel_id").agg(F.sum("visits").alias("visits_30d")))
+    listings = hotel_dimension(hotels, ["master_code", "hotel_name"]).where("hotel_id <> ''")
+    rows = listings.join(last, ["brand", "hotel_id"], "left").join(seen, ["brand", "hotel_id"], "left")
+    idle = F.datediff(end, "last_booking_date")
+    return rows.where(idle.isNull() | (idle > days)).select(
+        "brand", "master_code", "hotel_id", "hotel_name", "last_booking_date", idle.alias("days_since_booking"),
+        F.coalesce("visits_30d", F.lit(0)).cast("bigint").alias("visits_30d"))

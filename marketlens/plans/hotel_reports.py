@@ -64,15 +64,19 @@ def current_bookings(bookings: DataFrame, columns: Sequence[str] | None = None)
     return latest_per_key(bookings, ["booking_id"], ["ingested_at"])
 
 
-def bookings_between(bookings: DataFrame, first: Column, last: Column, columns: Sequence[str]) -> DataFrame:
-    """Current bookings with a date from ``first`` to ``last``.
+def versions_touching(bookings: DataFrame, first: Column, last: Column) -> DataFrame:
+    """All versions of the bookings that have some version dated from ``first`` to ``last``.
 
-    Only bookings with some version in those days can be among them, so the
-    versions of all others aren't compared.
+    No other booking can have its current version in those days.
     """
-    inside = F.col("booking_date").between(first, last)
-    seen = bookings.where(inside).select("booking_id").distinct()
-    return current_bookings(bookings.join(seen, "booking_id", "left_semi"), ["booking_date", *columns]).where(inside)
+    inside = bookings.where(F.col("booking_date").between(first, last))
+    return bookings.join(inside.select("booking_id").distinct(), "booking_id", "left_semi")
+
+
+def bookings_between(bookings: DataFrame, first: Column, last: Column, columns: Sequence[str]) -> DataFrame:
+    """Current bookings with a date from ``first`` to ``last``."""
+    rows = current_bookings(versions_touching(bookings, first, last), ["booking_date", *columns])
+    return rows.where(F.col("booking_date").between(first, last))
 
 
 def hotel_dimension(hotels: DataFrame, attrs: Sequence[str] = HOTEL_ATTRS) -> DataFrame:

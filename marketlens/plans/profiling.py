@@ -299,7 +299,8 @@ PROFILE_COLUMNS = ["customer_id", "channel", "location_type", "satisfaction", "c
 def customer_profiling(customers: DataFrame, previous: DataFrame | None = None, seed: int = 7,
                        partitions: int | None = None) -> DataFrame:
     """Feature table -> matrix -> PCA -> k-means -> forest learning the
-    clusters -> 0-100 score -> profile of each predicted class -> merge.
+    clusters -> 0-100 score, weighted by the forest's importances -> profile of
+    each predicted class -> merge.
 
     The profile comes from the forest's prediction, so customers scored in
     later runs can be profiled by the saved forest without re-clustering.
@@ -309,6 +310,7 @@ def customer_profiling(customers: DataFrame, previous: DataFrame | None = None,
     from marketlens.plans.customers import behaviour_flags
     from marketlens.session import materialise
 
+    customers = materialise(customers)
     flags = behaviour_flags(customers).select(
         "customer_id", F.when(F.col("online_flag") == 1, "Online").otherwise("Offline").alias("channel"),
         "location_type", "satisfaction")
@@ -320,9 +322,11 @@ def customer_profiling(customers: DataFrame, previous: DataFrame | None = None,
         "customer_id", *MATRIX_FEATURES, "cluster")
     split = stratified_split(clustered, "customer_id", "cluster", 0.7, seed)
     forest = fit_forest(split.where(F.col("split") == "train"), label="cluster")
-    predicted = predict(forest, clustered).select("customer_id", "cluster", "predicted", *MATRIX_FEATURES)
-    scored = customer_score(predicted).join(predicted.select("customer_id", "cluster", "predicted"),
-                                            "customer_id")
+    importance = forest.stages[-1].featureImportances.toArray()
+    weights = dict(zip(CLASSIFIER_FEATURES, importance.tolist()))
+    predicted = materialise(predict(forest, clustered).select("customer_id", "cluster", "predicted", *MATRIX_FEATURES))
+    scored = materialise(customer_score(predicted, weights).join(
+        predicted.select("customer_id", "cluster", "predicted"), "customer_id"))
     labelled = profile_labels(scored.withColumnRenamed("predicted", "class"), "class")
     out = labelled.join(flags, "customer_id", "left").select(*PROFILE_COLUMNS)
     if previous is not None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC so zone-less timestamps cut to the same
@@ -66,6 +68,11 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return checkpoint_dir(spark)
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Path of a folder for one run, under the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """Keep ``df`` for repeated passes (model fits read their input many times).
 
