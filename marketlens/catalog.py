@@ -372,38 +372,42 @@ def buyer_cohorts(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFra
     return la.buyer_cohorts(lifetime_features(spark, base, as_of))
 
 
-def _lookalike_values(spark: SparkSession, base: str, as_of: str) -> DataFrame:
-    return la.long_values(lifetime_features(spark, base, as_of))
+def _lookalike(spark: SparkSession, base: str, as_of: str) -> la.Lookalike:
+    return la.Lookalike(lifetime_features(spark, base, as_of))
 
 
 def cohort_densities(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
-    return la.cohort_densities(_lookalike_values(spark, base, as_of))
+    return _lookalike(spark, base, as_of).densities()
 
 
 def binned_cohort_densities(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
-    return la.binned_cohort_densities(_lookalike_values(spark, base, as_of))
+    job = _lookalike(spark, base, as_of)
+    return la.binned_cohort_densities(job.values, job.stats)
 
 
 def divergence_weights(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
-    return la.divergence_weights(cohort_densities(spark, base, as_of))
+    return _lookalike(spark, base, as_of).weights()
 
 
 def target_centre(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
-    values = _lookalike_values(spark, base, as_of)
-    return la.target_centre(la.scaled_values(values), la.divergence_weights(la.cohort_densities(values)))
+    job = _lookalike(spark, base, as_of)
+    return la.target_centre(job.stats, job.weights())
 
 
 def lookalike_similarity(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
-    values = _lookalike_values(spark, base, as_of)
-    scaled = la.scaled_values(values)
-    weights = la.divergence_weights(la.cohort_densities(values))
-    return la.lookalike_similarity(scaled, weights, la.target_centre(scaled, weights))
+    return la.lookalike_similarity(_lookalike(spark, base, as_of).scored())
 
 
 def lookalike_scores(spark: SparkSession, base: str, as_of: str = AS_OF,
                      centres_path: str | None = None) -> DataFrame:
-    scores, _ = la.lookalike_job(lifetime_features(spark, base, as_of), centres_path)
-    return scores
+    """Scores per customer; the buyer centres are written beside them, to ``centres_path``
+    or else to a folder of this run under the shared checkpoint folder."""
+    centres_path = centres_path or new_folder(spark, "lookalike-centres")
+    return la.lookalike_scores(_lookalike(spark, base, as_of).scored(centres_path))
+
+
+def lookalike_audience(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    return la.lookalike_audience(lookalike_similarity(spark, base, as_of))
 
 
 # ---------------------------------------------------------------- pricing

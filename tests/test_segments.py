@@ -29,9 +29,8 @@ def test_odd_rows_match_sql(spark, odd, name):
 
 
 def test_binned_densities_close_to_exact(spark, sf001):
-    values = catalog._lookalike_values(spark, sf001, catalog.AS_OF)
-    exact = la.cohort_densities(values).withColumnRenamed("density", "exact")
-    binned = la.binned_cohort_densities(values).withColumnRenamed("grid_value", "gv")
+    exact = catalog.cohort_densities(spark, sf001).withColumnRenamed("density", "exact")
+    binned = catalog.binned_cohort_densities(spark, sf001).withColumnRenamed("grid_value", "gv")
     j = exact.join(binned, la.GROUP + ["grid_index"])
     peak = F.max("exact").over(Window.partitionBy(*la.GROUP))
     bad = j.withColumn("_peak", peak).where(
@@ -85,3 +84,12 @@ def test_lookalike_groups_follow_shares(spark, sf001, scratch):
         wrong = j.where((F.col(f"group_{c}") == "target") != (F.col(f"share_{c}") > 0)).count()
         assert wrong == 0
     assert spark.read.parquet(f"{scratch}/centres").count() > 0
+
+
+def test_audience_lists_the_most_similar_non_buyers(spark):
+    rows = [("Value", 0, "b", "compare", 0.9), ("Value", 0, "a", "compare", 0.9), ("Value", 0, "c", "target", 1.0),
+            ("Value", 0, "d", "compare", None), ("Value", 0, "e", "compare", 0.2), ("Value", 1, "c", "compare", 0.1)]
+    similarity = spark.createDataFrame(
+        rows, "segment STRING, category INT, customer_id STRING, cohort STRING, similarity DOUBLE")
+    got = sorted(map(tuple, la.lookalike_audience(similarity, size=2).collect()))
+    assert got == [("Value", 0, 1, "a", 0.9), ("Value", 0, 2, "b", 0.9), ("Value", 1, 1, "c", 0.1)]
