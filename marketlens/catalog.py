@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.plans import campaigns as cp
 from marketlens.plans import customers as cu
 from marketlens.plans import hotel_quality as hq
 from marketlens.plans import hotel_reports as hr
@@ -341,6 +342,22 @@ def customer_profiling(spark: SparkSession, base: str, end: str = WINDOW_END,
     return pf.customer_profiling(customer_360(spark, base, end), materialise(previous), seed)
 
 
+def profile_scoring(spark: SparkSession, base: str, end: str = WINDOW_END,
+                    trained_end: str = PREVIOUS_WINDOW_END, model_folder: str | None = None) -> DataFrame:
+    """Customers of the window up to ``end``, scored by the model of the window up to
+    ``trained_end``, which is stored in ``model_folder`` or a folder of this run."""
+    folder = model_folder or new_folder(spark, "scoring-model")
+    pf.store_scoring_model(customer_360(spark, base, trained_end), folder)
+    return pf.score_with_stored_model(customer_360(spark, base, end), folder)
+
+
+def voucher_campaign_test(spark: SparkSession, base: str, end: str = WINDOW_END, first_day: str = "2025-06-01",
+                          last_day: str = "2025-06-30") -> DataFrame:
+    t = Tables(spark, base)
+    return cp.voucher_campaign_test(cu.base_rows(t.retail_orders, t.order_items, t.order_returns, end),
+                                    first_day, last_day)
+
+
 # ---------------------------------------------------------------- segments and look-alike
 
 def lifetime_features(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
@@ -490,6 +507,10 @@ def price_runs(spark: SparkSession, base: str, end: str = PRICING_END) -> DataFr
     return pr.price_runs(daily_units(spark, base, end))
 
 
+def price_change_effect(spark: SparkSession, base: str, end: str = PRICING_END) -> DataFrame:
+    return pr.price_change_effect(daily_units(spark, base, end), price_elasticity(spark, base, end))
+
+
 def _current(t: Tables, end: str) -> DataFrame:
     return pr.current_price(pr.price_runs(_units(t, end)), _baseline(t, end))
 

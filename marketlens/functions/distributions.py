@@ -130,3 +130,13 @@ def t_critical(prob: float, df: Column | str) -> Column:
     """The ``prob`` quantile of Student's t as a column; null when ``df`` is null."""
     dc = F.col(df) if isinstance(df, str) else df
     return F.when(dc.isNotNull(), _quantile_udf(prob)(dc.cast("double")))
+
+
+@pandas_udf(DoubleType())
+def _normal_p_value_udf(z: pd.Series) -> pd.Series:
+    return z.map(lambda v: math.erfc(abs(v) / math.sqrt(2.0)), na_action="ignore")
+
+
+def normal_p_value(z: Column) -> Column:
+    """Two-sided p-value column of the standard normal distribution; null for null."""
+    return F.when(z.isNotNull(), _normal_p_value_udf(z.cast("double")))

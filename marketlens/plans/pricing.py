@@ -307,16 +307,44 @@ def demand_baseline(units: DataFrame, forecast: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- prices and elasticity
 
-def price_runs(units: DataFrame) -> DataFrame:
-    """Number runs of one price over each product's rows ordered by day, then price."""
+def _numbered_runs(units: DataFrame) -> DataFrame:
     w = Window.partitionBy("product_id").orderBy("order_date", "price")
     prev = F.lag("price").over(w)
     changed = F.when(prev.isNotNull() & ~F.col("price").eqNullSafe(prev), 1).otherwise(0)
     running = Window.partitionBy("product_id").orderBy("order_date", "price").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return (units.withColumn("_chg", changed)
-            .withColumn("run", (F.lit(1) + F.sum("_chg").over(running)).cast("int"))
-            .select("product_id", "order_date", "price", "run"))
+            .withColumn("run", (F.lit(1) + F.sum("_chg").over(running)).cast("int")).drop("_chg"))
+
+
+def price_runs(units: DataFrame) -> DataFrame:
+    """Number runs of one price over each product's rows ordered by day, then price."""
+    return _numbered_runs(units).select("product_id", "order_date", "price", "run")
+
+
+def price_change_effect(units: DataFrame, fits: DataFrame) -> DataFrame:
+    """How daily units moved at each real price change, beside the fitted elasticity.
+
+    One row per product and price run except its first. Units per day count only
+    days with a sale. A ratio whose divisor is 0 is null.
+    """
+    runs = _numbered_runs(units).groupBy("product_id", "run").agg(
+        F.min("order_date").alias("first_day"), F.max("price").alias("price"),
+        (F.sum("units").cast("double") / F.countDistinct("order_date")).alias("units_per_day"))
+    before = Window.partitionBy("product_id").orderBy("run")
+    changes = runs.withColumns({"previous_price": F.lag("price").over(before),
+                                "previous_units_per_day": F.lag("units_per_day").over(before)}).where("run > 1")
+
+    def change(now: str, earlier: str) -> Column:
+        return F.try_divide(F.col(now).cast("double"), F.col(earlier).cast("double")) - 1
+
+    changes = changes.withColumns({"price_change": change("price", "previous_price"),
+                                   "units_change": change("units_per_day", "previous_units_per_day")})
+    fitted = fits.select("product_id", F.col("elasticity").alias("fitted_elasticity"))
+    return changes.join(fitted, "product_id", "left").select(
+        "product_id", "run", "first_day", "price", "previous_price", "units_per_day", "previous_units_per_day",
+        "price_change", "units_change", F.try_divide("units_change", "price_change").alias("observed_elasticity"),
+        "fitted_elasticity")
 
 
 def current_price(runs: DataFrame, baseline: DataFrame,

@@ -25,11 +25,15 @@ from marketlens.functions import signed_power
 from marketlens.operators.relational import upsert_by_key
 from marketlens.operators.stats import (
     approx_quantile_bounds,
+    clip_to_bounds,
     clip_to_quantiles,
     exact_quantiles,
     stratified_split,
+    wide_quantiles,
 )
 from marketlens.plans.customers import behaviour_ratios, nps_band
+from marketlens.session import materialise
+from marketlens.sources.sinks import write_csv
 
 RATIOS = ["asp", "refund_per_sales", "return_items_frac", "contacts_per_order", "qc_fail_per_return",
           "items_per_order", "cancelled_orders_frac", "exchange_items_frac", "discount_per_sales"]
@@ -238,9 +242,9 @@ def score_bounds(matrix: DataFrame, weights: dict[str, float] | None = None) ->
 
 
 def customer_score(matrix: DataFrame, weights: dict[str, float] | None = None,
-                   bounds: tuple[float, float] | None = None) -> DataFrame:
+                   bounds: tuple[float, float] | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """Raw score clipped to its percentile bounds (or given ones), scaled to 0-100."""
-    rows = matrix.select("customer_id", raw_score(matrix, weights).alias("raw_score"))
+    rows = matrix.select("customer_id", *carry, raw_score(matrix, weights).alias("raw_score"))
     lo, hi = bounds if bounds is not None else percentile_pair(score_bounds(matrix, weights))
     if lo is None or hi is None:
         return rows.withColumn("score", F.lit(None).cast("double"))
@@ -308,7 +312,6 @@ def customer_profiling(customers: DataFrame, previous: DataFrame | None = None,
     reproducible for a given seed and partition count.
     """
     from marketlens.plans.customers import behaviour_flags
-    from marketlens.session import materialise
 
     customers = materialise(customers)
     flags = behaviour_flags(customers).select(
@@ -332,3 +335,42 @@ def customer_profiling(customers: DataFrame, previous: DataFrame | None = None,
     if previous is not None:
         out = upsert_profiles(previous.select(*PROFILE_COLUMNS), out)
     return out
+
+
+# ---------------------------------------------------------------- scoring with a stored model
+
+def store_scoring_model(customers: DataFrame, folder: str, seed: int = 7) -> None:
+    """Train on ``customers`` and store in ``folder`` all that later scoring needs: the
+    forest, and as CSV the clip bounds, the feature weights and the score's percentiles."""
+    spark = customers.sparkSession
+    ratios = materialise(powered_ratios(customers))
+    bounds = materialise(wide_quantiles(ratios, CLASSIFIER_FEATURES, [0.01, 0.99]))
+    matrix = materialise(planted_label(clip_to_bounds(ratios, CLASSIFIER_FEATURES, bounds)))
+    split = stratified_split(matrix, "customer_id", "label", 0.7, seed)
+    forest = fit_forest(split.where(F.col("split") == "train"))
+    importance = feature_importance(spark, forest)
+    forest.save(f"{folder}/forest")
+    write_csv(bounds, f"{folder}/clip_bounds")
+    write_csv(importance, f"{folder}/weights")
+    write_csv(score_bounds(matrix, _weights(importance)), f"{folder}/score_bounds")
+
+
+def _weights(importance: DataFrame) -> dict[str, float]:
+    return {r["feature"]: r["importance"] for r in importance.collect()}
+
+
+def score_with_stored_model(customers: DataFrame, folder: str) -> DataFrame:
+    """Score ``customers`` from the files in ``folder`` alone, so that a customer's row
+    doesn't depend on who else is scored."""
+    spark = customers.sparkSession
+
+    def parameters(name: str, schema: str) -> DataFrame:
+        return spark.read.schema(schema).option("header", True).csv(f"{folder}/{name}")
+
+    bounds = parameters("clip_bounds", "feature STRING, p DOUBLE, quantile DOUBLE")
+    weights = _weights(parameters("weights", "feature STRING, importance DOUBLE, rank INT"))
+    percentiles = percentile_pair(parameters("score_bounds", "p DOUBLE, quantile DOUBLE"))
+    rows = clip_to_bounds(powered_ratios(customers), CLASSIFIER_FEATURES, bounds)
+    scored = customer_score(rows, weights, percentiles, carry=CLASSIFIER_FEATURES)
+    return predict(PipelineModel.load(f"{folder}/forest"), scored).select(
+        "customer_id", *CLASSIFIER_FEATURES, "raw_score", "score", "predicted")
