@@ -104,17 +104,13 @@ def sheet_rows(content: bytes, sheet: str) -> tuple[list[str], list[list[str | N
 def _rows_of(sheet: str, names: list[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out: dict[str, list] = {n: [] for n in names}
             for path, content in zip(batch["path"], batch["content"]):
                 header, body = sheet_rows(content, sheet)
                 missing = [n for n in names if n not in header]
                 if missing:
                     raise ValueError(f"{path}: sheet {sheet!r} lacks columns {missing}")
                 where = [header.index(n) for n in names]
-                for row in body:
-                    for n, i in zip(names, where):
-                        out[n].append(row[i])
-            yield pd.DataFrame(out, columns=names)
+                yield pd.DataFrame([[row[i] for i in where] for row in body], columns=names, dtype=object)
 
     return run
 

@@ -55,6 +55,18 @@ def test_zip_member_values_and_header(spark):
         landed.read_zipped_visits(spark, folder).collect()
 
 
+def test_zip_member_records_end_only_at_line_breaks(spark):
+    folder = tempfile.mkdtemp(prefix="ml-zip-")
+    # Made-up ids holding characters that look like line ends, and quoted line breaks, commas and quotes.
+    refs = ["a\u0085b", "a\u2028b", "a\x0bb", "a\nb", "a\r\nb", 'a,"b"', " a "]
+    lines = ['"' + r.replace('"', '""') + '"' if set(r) & set('\r\n,"') else r for r in refs]
+    _archive(folder, "odd.zip", {"visits.csv": "hotel_ref,visits,orders\r\n" + "".join(f"{r},1,2\r\n" for r in lines)})
+    _archive(folder, "header.zip", {"visits.csv": "hotel_ref,visits,orders\n"})
+    _archive(folder, "empty.zip", {"visits.csv": ""})
+    rows = landed.read_zipped_visits(spark, folder).collect()
+    assert sorted(map(tuple, rows)) == sorted(("odd", r, 1, 2) for r in refs)
+
+
 def test_sheet_cells_are_stored_values(spark):
     from marketlens.sources.sheets import read_sheets
 
