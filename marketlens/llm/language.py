@@ -101,17 +101,20 @@ def identify(docs: DataFrame, model: LanguageModel, least: float = 0.05, keep: S
 
     Adds lang_pred, score (cosine to the nearest centroid) and rejected (the score
     is below ``least``). A text that is null or has no letter gets ``und`` and
-    score 0 and is rejected. A text with letters always gets the nearest language.
+    score 0 and is rejected. A text with letters always gets the nearest language;
+    if the model knows none, it gets ``und`` and isn't rejected.
     ``keep`` names the columns to return beside these, by default all; columns
     with their names are replaced.
     """
+    known = model.languages != [UNKNOWN]
+
     def compute(column: pa.Array) -> list[pa.Array]:
         texts = [t or "" for t in column.to_pylist()]
         languages, scores = model.predict([t.encode() for t in texts])
         letters = np.array([bool(LETTER.search(t)) for t in texts])
         scores = np.where(letters, scores, 0.0)
         return [pa.array([lang if ok else UNKNOWN for lang, ok in zip(languages, letters)], pa.string()),
-                pa.array(scores), pa.array(~letters | (scores < least))]
+                pa.array(scores), pa.array(~letters | (known & (scores < least)))]
 
     fields = StructType().add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
     return annotate(docs, fields, compute, keep)

@@ -24,6 +24,8 @@ from pyspark.sql.types import StructType
 from marketlens.llm.tasks import annotate, sampled, slices
 
 BUCKETS = 1 << 20
+# Highest bias: a text without any known word scores below 0.5, whatever was learnt.
+MOST_BIAS = -0.1
 WORD = re.compile(r"[^\W\d_]+")
 # Names of groups that may stand for each other in a sentence, by kind.
 GROUPS = [
@@ -96,8 +98,11 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, pairs: list[tuple[np.ndarray,
     ``pairs`` holds the features of labelled texts beside those of their swapped
     copies. Both classes count alike. Features that tell the classes apart no
     better than chance are left out first; those that a swap changes stay in.
+    Without texts of both classes nothing is learnt, and no text scores 0.5 or more.
     """
     toxic = np.asarray(toxic, float)
+    if len(np.unique(toxic)) < 2:
+        return ToxicityModel(np.zeros(BUCKETS, np.float32), MOST_BIAS)
     size, positive = len(toxic), max(toxic.sum(), 1)
     with_it = np.bincount(np.concatenate([*rows, np.zeros(0, int)]), minlength=BUCKETS)
     in_toxic = np.bincount(np.concatenate([*(r for r, t in zip(rows, toxic) if t), np.zeros(0, int)]), minlength=BUCKETS)
@@ -114,7 +119,7 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, pairs: list[tuple[np.ndarray,
     counts = np.where(toxic > 0, 0.5 / positive, 0.5 / max(size - positive, 1))
     longest = max([len(r) for r in own] + [1])
     rate = 1 / (0.25 * (longest + 1) + 4 * penalty)
-    w, bias, ahead, ahead_bias = np.zeros(x.shape[1]), 0.0, np.zeros(x.shape[1]), 0.0
+    w, bias, ahead, ahead_bias = np.zeros(x.shape[1]), MOST_BIAS, np.zeros(x.shape[1]), MOST_BIAS
     for step in range(1, steps + 1):
         error = counts * (1 / (1 + np.exp(-np.clip(x.times(ahead) + ahead_bias, -30, 30))) - toxic)
         change = x.back(error)
@@ -123,7 +128,7 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, pairs: list[tuple[np.ndarray,
             change += one.back(gap) - other.back(gap)
         new = ahead - rate * change
         new = np.sign(new) * np.maximum(np.abs(new) - rate * sparsity, 0)
-        new_bias = ahead_bias - rate * error.sum()
+        new_bias = min(ahead_bias - rate * error.sum(), MOST_BIAS)
         move = (step - 1) / (step + 2)
         ahead, ahead_bias = new + move * (new - w), new_bias + move * (new_bias - bias)
         w, bias = new, new_bias
