@@ -3,9 +3,10 @@
 Known forms are found by patterns. Beyond them, long strings of letters, digits
 and signs are read with a window that slides by one character: the counts of the
 characters in it, and from them its Shannon entropy, are updated for the one that
-comes in and the one that goes. Strings of hexadecimal digits need less entropy
-than others. Strings of a harmless form are left out. All of it is DataFrame
-expressions; positions count characters (code points).
+comes in and the one that goes. The fewer characters a string is drawn from, the
+less entropy it needs. Strings of a harmless form are left out, and so are names
+and glued words: most of their neighbouring letters are pairs that words often
+have. All of it is DataFrame expressions; positions count characters (code points).
 """
 
 from __future__ import annotations
@@ -25,11 +26,21 @@ KINDS = {
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 WINDOW = 20
-# Least entropy in bits per character of some window, for hexadecimal digits and for other strings.
-HEX_BITS, OTHER_BITS = 3.0, 3.9
+# Least entropy in bits per character of some window, by the characters of the string; the first form that fits counts.
+# But for hexadecimal digits, over 99 in 100 random strings of 20 characters reach it.
+LEAST_BITS = {r"^([0-9a-f]+|[0-9A-F]+)$": 3.0, r"^([a-z+/_-]+|[A-Z+/_-]+)$": 3.15, r"^([a-z0-9+/_-]+|[A-Z0-9+/_-]+)$": 3.3,
+              r"^[A-Za-z+/_-]+$": 3.5, "": 3.55}
 # Forms that are no secrets: identifiers in groups, placeholders, runs through the alphabet, paths of words.
 HARMLESS = (r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$|example|placeholder|changeme|your[_-]"
-            r"|abcdefgh|12345678|^[a-z]+([/_-][a-z]+)*$")
+            r"|abcdefgh|12345678|(?-i:^([A-Z]?[a-z]+|[A-Z]+)([/_-]([A-Z]?[a-z]+|[A-Z]+))+$)")
+# Pairs of letters that are frequent in English, French, German and Spanish words; about one in four random pairs is.
+PAIRS = ("aa ab ac ad ae ai al am an ao ar as at au be bl bo ca ce ch ci co ct da de di do du ea eb ec ed ee eg eh ei el em "
+         "en eo ep eq er es et eu ev ex ez fi fo ga ge ha hb he hh hi hl hn ho hs ht ia ic ie il im in io ir is it ja ke la "
+         "le lf li ll lo lu ly ma me mi mp na nb nc nd ne ng nh ni nl nm nn no np nq nr ns nt nu nv oa oc od of oi ol om on "
+         "op or os ot ou pa pe pf po pr qu ra rb rc re rh ri rl rm rn ro rr rs rt sa sc se sh si sl sm so sr ss st su ta te "
+         "th ti to tr ts tt tu ty tz ua ue ui ul um un uo up ur us ut ux ve vi vo wh xe xt zu").split()
+# Places where two letters stand side by side, and those with a frequent pair. A change to upper case begins a new word.
+ANY_PAIR, WORD_PAIR = "(?=[A-Za-z]{2})", f"(?=(?![a-z][A-Z])(?i:{'|'.join(PAIRS)}))"
 MASK = "[SECRET]"
 SPANS = "array<struct<start: int, kind: int, end: int, hit: string>>"
 
@@ -76,6 +87,17 @@ def window_entropy(string: Column) -> Column:
     return F.aggregate(steps, empty, slide).best
 
 
+def like_words(string: Column) -> Column:
+    """True if at least half of the string's letter pairs are frequent in words, and they make up much of the string."""
+    frequent = F.regexp_count(string, F.lit(WORD_PAIR))
+    return (frequent >= 0.5 * F.regexp_count(string, F.lit(ANY_PAIR))) & (frequent >= 0.3 * F.length(string))
+
+
+def least_entropy(string: Column) -> Column:
+    """The entropy that a string of these characters needs."""
+    return F.coalesce(*(F.when(string.rlike(form), bits) for form, bits in LEAST_BITS.items()))
+
+
 def find_secrets(docs: DataFrame, into: str = "spans") -> DataFrame:
     """Add a column ``into`` to ``docs`` (text): start, kind, end of each secret, in order.
 
@@ -88,10 +110,9 @@ def find_secrets(docs: DataFrame, into: str = "spans") -> DataFrame:
     known = [long_enough(found(text, pattern, i), pattern, least, group)
              for i, (pattern, least, group) in enumerate(KINDS.values())]
     rows = rows.withColumns({"_known": F.concat(*known), "_strings": found(text, CANDIDATE, len(KINDS))})
-    rows = rows.withColumn("_strings", F.filter("_strings", lambda s: ~s.hit.rlike(HARMLESS) & s.hit.rlike("[0-9]") & ~F.exists(
+    rows = rows.withColumn("_strings", F.filter("_strings", lambda s: ~s.hit.rlike(HARMLESS) & ~like_words(s.hit) & ~F.exists(
         "_known", lambda k: (k.start < s.end) & (s.start < k.end))))
-    rows = rows.withColumn("_strings", F.filter("_strings", lambda s: window_entropy(s.hit) >= F.when(
-        s.hit.rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX_BITS).otherwise(OTHER_BITS)))
+    rows = rows.withColumn("_strings", F.filter("_strings", lambda s: window_entropy(s.hit) >= least_entropy(s.hit)))
     names = F.array(*map(F.lit, [*KINDS, "entropy"]))
     spans = F.transform(F.array_sort(F.concat("_known", "_strings")), lambda s: F.struct(
         s.start.alias("start"), F.get(names, s.kind).alias("kind"), s.end.alias("end")))
