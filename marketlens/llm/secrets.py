@@ -87,6 +87,21 @@ def window_entropy(string: Column) -> Column:
     return F.aggregate(steps, empty, slide).best
 
 
+def outside(string: Column, known: Column) -> Column:
+    """The parts of a string's span that no known span covers."""
+    inner = F.filter(known, lambda k: (k.end > string.start) & (k.end < string.end))
+    starts = F.array_distinct(F.concat(F.array(string.start), F.transform(inner, lambda k: k.end)))
+    free = F.filter(starts, lambda at: ~F.exists(known, lambda k: (k.start <= at) & (at < k.end)))
+
+    def part(at: Column) -> Column:
+        later = F.filter(known, lambda k: k.start > at)
+        end = F.least(string.end, F.array_min(F.transform(later, lambda k: k.start)))
+        return F.struct(at.alias("start"), string.kind.alias("kind"), end.alias("end"),
+                        F.substring(string.hit, at - string.start + 1, end - at).alias("hit"))
+
+    return F.transform(free, part)
+
+
 def like_words(string: Column) -> Column:
     """True if at least half of the string's letter pairs are frequent in words, and they make up much of the string."""
     frequent = F.regexp_count(string, F.lit(WORD_PAIR))
@@ -101,8 +116,9 @@ def least_entropy(string: Column) -> Column:
 def find_secrets(docs: DataFrame, into: str = "spans") -> DataFrame:
     """Add a column ``into`` to ``docs`` (text): start, kind, end of each secret, in order.
 
-    ``kind`` is assign, access, hex or entropy; ends are exclusive. Spans of high
-    entropy that touch one of a known form are left out; known forms may overlap.
+    ``kind`` is assign, access, hex or entropy; ends are exclusive. Of a
+    string that overlaps a known form, the parts outside it are judged by
+    themselves; known forms may overlap.
     Null and empty texts have none. A column of that name is replaced.
     """
     text = F.coalesce("text", F.lit(""))
@@ -110,8 +126,10 @@ def find_secrets(docs: DataFrame, into: str = "spans") -> DataFrame:
     known = [long_enough(found(text, pattern, i), pattern, least, group)
              for i, (pattern, least, group) in enumerate(KINDS.values())]
     rows = rows.withColumns({"_known": F.concat(*known), "_strings": found(text, CANDIDATE, len(KINDS))})
-    rows = rows.withColumn("_strings", F.filter("_strings", lambda s: ~s.hit.rlike(HARMLESS) & ~like_words(s.hit) & ~F.exists(
-        "_known", lambda k: (k.start < s.end) & (s.start < k.end))))
+    rows = rows.withColumn("_strings", F.filter("_strings", lambda s: ~s.hit.rlike(HARMLESS)))
+    rows = rows.withColumn("_strings", F.flatten(F.transform("_strings", lambda s: outside(s, F.col("_known")))))
+    rows = rows.withColumn("_strings", F.filter("_strings", lambda s: (
+        F.length(s.hit) >= WINDOW) & ~s.hit.rlike(HARMLESS) & ~like_words(s.hit)))
     rows = rows.withColumn("_strings", F.filter("_strings", lambda s: window_entropy(s.hit) >= least_entropy(s.hit)))
     names = F.array(*map(F.lit, [*KINDS, "entropy"]))
     spans = F.transform(F.array_sort(F.concat("_known", "_strings")), lambda s: F.struct(
