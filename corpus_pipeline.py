@@ -28,13 +28,16 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep one document of each group of near copies: the one with the smallest id, without an id only if none has one.
 
-    Of repeated rows of one id, one stays. Rows without an id can't be named and stay.
+    Rows are told apart by id and text, so different texts under one id are different documents.
     """
-    first = simhash.near_duplicates(docs, words=4, max_bits=4).select(F.col("component_id").alias("doc_id")).distinct()
-    named = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    no_id = F.lit(0).cast(docs.schema["doc_id"].dataType)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", no_id).alias("id"),
+                   F.coalesce(F.md5("text"), F.lit("")).alias("digest"))
+    rows = docs.select(key.alias("doc_id"), "text")
+    first = simhash.near_duplicates(rows, words=4, max_bits=4).select(F.col("component_id").alias("_key")).distinct()
+    return docs.withColumn("_key", key).join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
