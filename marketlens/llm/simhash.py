@@ -78,6 +78,11 @@ def anchors(bits: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(found)
 
 
+def differing(one: np.ndarray, other: np.ndarray | np.int64) -> np.ndarray:
+    """Number of bits in which fingerprints differ; counted unsigned, so that the top bit counts like any other."""
+    return np.bitwise_count((one ^ other).view(np.uint64))
+
+
 def short_links(key: np.ndarray, bits: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links within equal keys of sorted rows, each row against the next, the one after it and so on."""
     left, right, at, step = [], [], np.arange(len(key)), 0
@@ -85,7 +90,7 @@ def short_links(key: np.ndarray, bits: np.ndarray, max_bits: int) -> tuple[np.nd
         step += 1
         at = at[at + step < len(key)]
         at = at[key[at] == key[at + step]]
-        close = at[np.bitwise_count(bits[at] ^ bits[at + step]) <= max_bits]
+        close = at[differing(bits[at], bits[at + step]) <= max_bits]
         left.append(bits[close])
         right.append(bits[close + step])
     return np.concatenate(left or [bits[:0]]), np.concatenate(right or [bits[:0]])
@@ -98,7 +103,7 @@ def group_links(bits: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray
         reached, rest = [rest[:1]], rest[1:]
         while reached:
             for one in reached.pop():
-                close = np.bitwise_count(rest ^ one) <= max_bits
+                close = differing(rest, one) <= max_bits
                 if close.any():
                     reached.append(rest[close])
                     left.append(np.full(close.sum(), one))
