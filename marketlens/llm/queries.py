@@ -6,12 +6,16 @@ piece, page, query or vector, with digests in place of long contents.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, chat, language, neighbours, packing, pivots, secrets, simhash, toxicity, urls
+from marketlens.llm import bpe, chat, codes, language, neighbours, packing, pivots, repair, secrets, sharding, simhash, toxicity, urls
+from marketlens.llm.tasks import as_batches, join_groups, runs, stored
 from marketlens.tables import table_path
 
 HELD_OUT = "pmod(crc32(cast(cast(doc_id as string) as binary)), 5) = 0"
@@ -118,3 +122,62 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  keep=["doc_id"])
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in eight shards of nearly equal bytes, equal texts in one shard.
+
+    A null text counts as an empty one; each document takes one byte more than its text.
+    """
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.unhex(F.md5(text)).alias("digest"))
+    return sharding.shard_rows(docs, "digest", "size", shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of every vector with its error, the error of its label and a digest of the codebooks."""
+    found = codes.compress(table(spark, tables_dir, "embeddings"))
+    said = ",".join(map(str, found.codebooks.ravel().tolist()))
+    rows = stored(found.rows.withColumn("_label", F.coalesce(F.col("label").cast("string"), F.lit("none"))))
+    labels = stored(rows.groupBy("_label").agg(F.sum("error").alias("label_error"), F.count("*").alias("_rows")))
+    return join_groups(rows, labels, "_label", "_rows").select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(said.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def text_digests(lines: DataFrame) -> DataFrame:
+    """SHA-256 of the newline-joined ``lines`` of each conv_id in order of part, read piece by piece; null lines are skipped."""
+    arrow = pa.schema([("conv_id", pa.int64()), ("repaired_sha256", pa.string())])
+
+    def digest(key: tuple, parts: Iterator[tuple]) -> tuple:
+        found, joint = hashlib.sha256(), b""
+        for _, text in parts:
+            if text is not None:
+                found.update(joint + text.encode())
+                joint = b"\n"
+        return *key, found.hexdigest()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return as_batches((digest(*conversation) for conversation in runs(batches, 1)), arrow)
+
+    return (lines.select("conv_id", "part", "lines").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+            .mapInArrow(run, "conv_id long, repaired_sha256 string"))
+
+
+def repaired_conversations(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Faults of every conversation, its cheapest repair and a digest of the repaired text.
+
+    ``ids`` lists the conversations (conv_id); those without a row have no faults and an empty text.
+    """
+    conversations, turns = repair.repair_conversations(rows)
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit(":"), t.text)), "\n")
+    digests = text_digests(turns.withColumn("lines", F.when(F.size("turns") > 0, said)))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return (ids.select(F.col("conv_id").cast("long")).distinct().join(conversations, "conv_id", "left")
+            .join(digests, "conv_id", "left")
+            .select("conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"),
+                    F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")))

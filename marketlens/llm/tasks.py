@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -52,6 +53,70 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Latest:
+    """The newest version of a table that is worked on in rounds; storing one removes the version before it."""
+
+    def __init__(self) -> None:
+        self.path: str | None = None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        spark, before = df.sparkSession, self.path
+        self.path = f"{checkpoint_dir(spark)}/{uuid.uuid4().hex}"
+        df.write.parquet(self.path)
+        if before:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(before)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return spark.read.schema(df.schema).parquet(self.path)
+
+
+def runs(batches: Iterable[pa.RecordBatch], keys: int) -> Iterator[tuple[tuple, Iterator[tuple]]]:
+    """Runs of sorted rows that are equal in their first ``keys`` columns: the key, and the other values row by row."""
+    rows = (row for batch in slices(batches) for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for key, run in groupby(rows, lambda row: row[:keys]):
+        yield key, (row[keys:] for row in run)
+
+
+def as_batches(rows: Iterable[Sequence], schema: pa.Schema, most: int = 128) -> Iterator[pa.RecordBatch]:
+    """Rows of plain values as short Arrow batches."""
+    for part in batched(rows, most):
+        yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*part), schema)], schema=schema)
+
+
+def numbered(df: DataFrame, *keys: str) -> DataFrame:
+    """Number the rows of each combination of ``keys`` from 0 without gaps, as ``_at``.
+
+    ``df`` has a column ``_row`` read from stored files, as ``with_row`` gives it.
+    Rows are first numbered within the task that wrote them, and the counts of
+    these parts are then added up, so no task sees all rows of a frequent key.
+    """
+    part = F.shiftright("_row", 33).alias("_part")  # the task is in the upper bits
+    within = Window.partitionBy(*keys, "_part").orderBy("_row")
+    counts = df.groupBy(*keys, part).agg(F.count("*").alias("_count"))
+    before = F.sum("_count").over(Window.partitionBy(*keys).orderBy("_part")) - F.col("_count")
+    same = [F.col(f"rows.{k}").eqNullSafe(F.col(f"parts.{k}")) for k in (*keys, "_part")]
+    rows = df.withColumn("_part", part).withColumn("_at", F.row_number().over(within) - 1)
+    return (rows.alias("rows").join(counts.withColumn("_before", before).alias("parts"), same)
+            .select(*[f"rows.{c}" for c in df.columns], (F.col("_at") + F.col("_before")).alias("_at")))
+
+
+def with_row(df: DataFrame) -> DataFrame:
+    """Store ``df`` with ``_row``, a number that stays the same when a later task is repeated."""
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, count: str) -> DataFrame:
+    """Join each row to the one row of ``groups`` with its ``key``; ``count`` holds the group's rows.
+
+    Groups with more than a thousandth of all rows number under a thousand, so
+    they are broadcast and their rows stay where they are; the others are joined
+    as Spark sees fit. Keys must not be null.
+    """
+    total = groups.agg(F.sum(count)).first()[0] or 0
+    large = F.broadcast(groups.where(F.col(count) * 1000 > total))
+    small = groups.where(F.col(count) * 1000 <= total)
+    return rows.join(large, key).unionByName(rows.join(large.select(key), key, "left_anti").join(small, key))
+
+
 def lowest_per_key(df: DataFrame, key: str, order: str, most: int) -> DataFrame:
     """The ``most`` rows with the lowest ``order`` for each value of ``key``.
 
