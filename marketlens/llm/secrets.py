@@ -32,7 +32,10 @@ LEAST_BITS = {r"^([0-9a-f]+|[0-9A-F]+)$": 3.0, r"^([a-z+/_-]+|[A-Z+/_-]+)$": 3.1
               r"^[A-Za-z+/_-]+$": 3.5, "": 3.55}
 # Forms that are no secrets: identifiers in groups, placeholders, runs through the alphabet, paths of words.
 HARMLESS = (r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$|example|placeholder|changeme|your[_-]"
-            r"|abcdefgh|12345678|(?-i:^([A-Z]?[a-z]+|[A-Z]+)([/_-]([A-Z]?[a-z]+|[A-Z]+))+$)")
+            r"|abcdefgh|12345678"
+            # Words with signs between them, each lower case, upper case or capitalised. Written as what they don't
+            # hold, since a repeated group would take more stack the longer the string is.
+            r"|(?-i:^(?=[A-Za-z]+[/_-])(?![A-Za-z/_-]*([/_-]{2}|[/_-]$|[a-z][A-Z]|[A-Z]{2}[a-z]))[A-Za-z/_-]+$)")
 # Pairs of letters that are frequent in English, French, German and Spanish words; about one in four random pairs is.
 PAIRS = ("aa ab ac ad ae ai al am an ao ar as at au be bl bo ca ce ch ci co ct da de di do du ea eb ec ed ee eg eh ei el em "
          "en eo ep eq er es et eu ev ex ez fi fo ga ge ha hb he hh hi hl hn ho hs ht ia ic ie il im in io ir is it ja ke la "
@@ -70,9 +73,12 @@ def window_entropy(string: Column) -> Column:
     def part(n: Column) -> Column:
         return F.when(n > 0, n * F.log2(n)).otherwise(0.0)
 
+    def pairs(codes: Column) -> Column:
+        return F.transform(codes, lambda c, i: F.struct(
+            c.alias("new"), F.when(i >= WINDOW, F.get(codes, i - WINDOW)).otherwise(-1).alias("old"), i.alias("i")))
+
     codes = F.transform(F.split(string, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
-    steps = F.transform(codes, lambda c, i: F.struct(
-        c.alias("new"), F.when(i >= WINDOW, F.get(codes, i - WINDOW)).otherwise(-1).alias("old"), i.alias("i")))
+    steps = F.get(F.transform(F.array(codes), pairs), F.lit(0))  # as the one element of an array, the codes are worked out once
     empty = F.struct(F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
 
     def slide(done: Column, x: Column) -> Column:
