@@ -17,11 +17,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketlens.llm.tasks import slices, stored
+from marketlens.llm.tasks import numbered, slices, stored, with_row
 
 CACHED = 600_000  # words whose ids a worker remembers
 SIGNS = string.punctuation.encode()
@@ -116,39 +116,35 @@ def place_lengths(histogram: dict[int, int], capacity: int) -> list[tuple[int, i
                 taken = min(count, total - rank)
                 if taken < count:
                     heapq.heappush(packs, (used, first + taken, count - taken))
-            else:
-                used, first, taken = 0, sequences, total - rank
+                layers = 1
+            else:  # a new pack is the shortest until no further piece of this length fits
+                layers = min(capacity // length, total - rank)
+                used, first, taken = 0, sequences, (total - rank) // layers
                 sequences += taken
-            heapq.heappush(packs, (used + length, first, taken))
-            places.append((length, rank, rank + taken, first, used))
-            rank += taken
+            for _ in range(layers):
+                places.append((length, rank, rank + taken, first, used))
+                rank, used = rank + taken, used + length
+            heapq.heappush(packs, (used, first, taken))
     return places
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, ranked_together: int = 10_000) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Give every row of ``pieces`` a sequence_id and an offset in that sequence.
 
-    ``pieces`` has doc_id, start and length, 1 to ``capacity``; other columns are
-    kept. Sequences are gapless from offset 0. A length shared by very many
-    pieces is ranked in groups of about ``ranked_together`` rows, whose counts
-    are then added up. An empty table gives an empty result.
+    ``pieces`` has a column length, 1 to ``capacity``; other columns are kept, but
+    for any named like the new ones. Sequences are gapless from offset 0. Repeated
+    rows are pieces of their own. An empty table gives an empty result.
+
+    Only row numbers and lengths are ranked and placed; the other columns, token
+    ids among them, are joined to their places once.
     """
-    spark = pieces.sparkSession
-    pieces = stored(pieces)
-    groups = 1 + pieces.count() // ranked_together
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
-    counts = dealt.groupBy("length", "_group").agg(F.count("*").alias("_count"))
-    histogram = {r.length: r.total for r in counts.groupBy("length").agg(F.sum("_count").alias("total")).collect()}
+    rows = with_row(pieces.drop("sequence_id", "offset"))
+    histogram = {r.length: r["count"] for r in rows.groupBy("length").count().collect()}
     if any(not 0 < length <= capacity for length in histogram):
         raise ValueError(f"piece lengths must lie between 1 and {capacity}")
-    places = spark.createDataFrame(place_lengths(histogram, capacity),
-                                   "length long, _from long, _to long, _first long, offset long")
-    before = Window.partitionBy("length").orderBy("_group")
-    counts = counts.withColumn("_before", F.sum("_count").over(before) - F.col("_count")).drop("_count")
-    ranked = (dealt.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("length", "_group").orderBy("doc_id", "start")))
-        .join(counts, ["length", "_group"])
-        .withColumn("_rank", F.col("_rank") - 1 + F.col("_before")))
-    placed = ranked.join(places, "length").where("_rank >= _from and _rank < _to")
-    return placed.select(*pieces.columns, (F.col("_first") + F.col("_rank") - F.col("_from")).alias("sequence_id"),
-                         "offset")
+    places = rows.sparkSession.createDataFrame(place_lengths(histogram, capacity),
+                                               "length long, _from long, _to long, _first long, offset long")
+    ranked = numbered(rows.select("_row", "length"), "length").withColumnRenamed("_at", "_rank")
+    placed = stored(ranked.join(places, "length").where("_rank >= _from and _rank < _to").select(
+        "_row", (F.col("_first") + F.col("_rank") - F.col("_from")).alias("sequence_id"), "offset"))
+    return rows.join(placed, "_row").drop("_row")
