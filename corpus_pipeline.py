@@ -33,11 +33,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Rows are told apart by id and text, so different texts under one id are different documents.
     """
     no_id = F.lit(0).cast(docs.schema["doc_id"].dataType)
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", no_id).alias("id"),
-                   F.coalesce(F.md5("text"), F.lit("")).alias("digest"))
-    rows = docs.select(key.alias("doc_id"), "text")
-    first = simhash.near_duplicates(rows, words=4, max_bits=4).select(F.col("component_id").alias("_key")).distinct()
-    return docs.withColumn("_key", key).join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    key = {"_unnamed": F.col("doc_id").isNull(), "_id": F.coalesce("doc_id", no_id),
+           "_digest": F.coalesce(F.md5("text"), F.lit(""))}
+    rows = docs.select(F.struct(*(value.alias(name) for name, value in key.items())).alias("doc_id"), "text")
+    first = simhash.near_duplicates(rows, words=4, max_bits=4).select("component_id.*").distinct()
+    # The join and the search for repeated rows use the same keys, so texts are shuffled once.
+    return docs.withColumns(key).join(first, [*key], "left_semi").dropDuplicates([*key]).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
