@@ -24,6 +24,7 @@ from marketlens.plans import report_history as rh
 from marketlens.plans import segments as sg
 from marketlens.operators.stats import stratified_split
 from marketlens.session import materialise, new_folder
+from marketlens.sources.keyed import KeyedTable
 from marketlens.sources.sinks import write_csv
 from marketlens.tables import Tables
 
@@ -90,9 +91,20 @@ def rating_run_rate(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- feed checks
 
-def booking_upsert(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return hq.merge_booking_versions(None, t.hotel_bookings)
+def booking_upsert(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Current bookings: the feed merged into the table in ``folder`` or a new one."""
+    table = hq.booking_table(spark, folder or new_folder(spark, "bookings"))
+    table.merge(Tables(spark, base).hotel_bookings)
+    return table.read().drop("status")
+
+
+def booking_restatement(spark: SparkSession, base: str, load_start: str = "2025-06-24") -> DataFrame:
+    """Bookings ingested before ``load_start`` are stored; later ones are merged in as one load."""
+    feed, late = Tables(spark, base).hotel_bookings, F.col("ingested_at") >= F.lit(load_start).cast("timestamp_ntz")
+    table = hq.booking_table(spark, new_folder(spark, "bookings"))
+    for load in (feed.where(~late), feed.where(late)):
+        table.merge(load)
+    return hq.booking_restatement(*map(table.read, table.versions()))
 
 
 def _quarantined(spark: SparkSession, checked: DataFrame) -> DataFrame:
@@ -127,8 +139,8 @@ def report_history(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFr
     """Store the reports of all days, run yesterday again, and sum up what is stored."""
     store, today = new_folder(spark, "reports"), dt.date.fromisoformat(as_of)
     yesterday = today - dt.timedelta(days=1)
-    rh.run_reports(spark, base, store, dt.date(1900, 1, 1), dt.date(9999, 12, 31), today)
-    rh.run_reports(spark, base, store, yesterday, yesterday, today)
+    rh.run_reports(spark, base, store, today)
+    rh.run_reports(spark, base, store, today, yesterday, yesterday)
     return rh.stored_totals(spark, store)
 
 
@@ -287,10 +299,11 @@ def _forest(spark: SparkSession, base: str, end: str, seed: int):
 
 def profile_classifier(spark: SparkSession, base: str, end: str = WINDOW_END, seed: int = 7,
                        model_path: str | None = None) -> DataFrame:
+    """Predicted classes; the forest and its accuracy are stored in ``model_path`` or a new folder."""
     split, model = _forest(spark, base, end, seed)
-    if model_path:
-        model.write().overwrite().save(model_path)
-    return pf.predict(model, split).select("customer_id", "split", "label", "predicted")
+    rows = materialise(pf.predict(model, split).select("customer_id", "split", "label", "predicted"))
+    pf.store_forest(model, rows, "label", model_path or new_folder(spark, "classifier"))
+    return rows
 
 
 def feature_importance(spark: SparkSession, base: str, end: str = WINDOW_END, seed: int = 7,
@@ -328,18 +341,30 @@ PREVIOUS_WINDOW_END = "2024-12-31"
 
 
 def profile_upsert(spark: SparkSession, base: str, end: str = WINDOW_END,
-                   previous_end: str = PREVIOUS_WINDOW_END) -> DataFrame:
-    t = Tables(spark, base)
-    previous = cu.customer_location(t.retail_orders, t.stores, previous_end)
-    current = cu.customer_location(t.retail_orders, t.stores, end)
-    return pf.upsert_profiles(previous, current).select("customer_id", "city", "location_type", "status")
-
-
-def customer_profiling(spark: SparkSession, base: str, end: str = WINDOW_END,
-                       previous_end: str = PREVIOUS_WINDOW_END, seed: int = 7) -> DataFrame:
-    """Profiles of the window up to ``end``, merged into those of the run up to ``previous_end``."""
-    previous = pf.customer_profiling(customer_360(spark, base, previous_end), None, seed)
-    return pf.customer_profiling(customer_360(spark, base, end), materialise(previous), seed)
+                   previous_end: str = PREVIOUS_WINDOW_END, folder: str | None = None) -> DataFrame:
+    """Customer locations of two windows, merged one after the other into the table in ``folder`` or a new one."""
+    t = Tables(spark, base)
+    table = KeyedTable(spark, folder or new_folder(spark, "locations"), ["customer_id"])
+    for day in (previous_end, end):
+        table.merge(cu.customer_location(t.retail_orders, t.stores, day))
+    return table.read().select("customer_id", "city", "location_type", "status")
+
+
+def customer_profiling(spark: SparkSession, base: str, end: str = WINDOW_END, seed: int = 7,
+                       store: str | None = None) -> DataFrame:
+    """Profiles of the window up to ``end``, merged into those in ``store`` or a new one."""
+    store = store or new_folder(spark, "profiling")
+    pf.run_profiling(customer_360(spark, base, end), store, seed)
+    return pf.profile_table(spark, store).read()
+
+
+def profile_changes(spark: SparkSession, base: str, end: str = WINDOW_END,
+                    previous_end: str = PREVIOUS_WINDOW_END, seed: int = 7) -> DataFrame:
+    """Two profiling runs on one store: what the second changed."""
+    store = new_folder(spark, "profiling")
+    for day in (previous_end, end):
+        pf.run_profiling(customer_360(spark, base, day), store, seed)
+    return pf.profile_changes(spark, store)
 
 
 def profile_scoring(spark: SparkSession, base: str, end: str = WINDOW_END,

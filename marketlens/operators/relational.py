@@ -25,23 +25,10 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
     agg = F.max(packed) if latest else F.min(packed)
     out = df.groupBy(*keys).agg(agg.alias("_row"))
-    return out.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in order + list(rest)]).select(
+    return out.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in [*order, *rest]]).select(
         *df.columns)
 
 
-def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                payload: Sequence[str]) -> DataFrame:
-    """One row per key with the payload of the row ranking first on ``order``.
-
-    ``order`` holds sortable column expressions; the largest struct wins. Use
-    negated or inverted expressions for ascending criteria.
-    """
-    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
-                      *[F.col(c) for c in payload])
-    out = df.groupBy(*keys).agg(F.max(packed).alias("_row"))
-    return out.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload])
-
-
 def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop rows with a null in any grouping key (what a pandas group-by does)."""
     return df.dropna(subset=list(keys))
@@ -56,29 +43,6 @@ def group_sums(df: DataFrame, keys: Sequence[str], measures: dict[str, str]) ->
     return df.groupBy(*keys).agg(*aggs)
 
 
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """Stack frames by column name, keeping duplicates; missing columns become null."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
-def upsert_by_key(previous: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Current rows replace previous rows of the same key; other previous rows stay."""
-    kept = previous.join(current.select(*keys).distinct(), list(keys), "left_anti")
-    return current.unionByName(kept.select(*current.columns))
-
-
-def map_values(c: Column | str, mapping: dict) -> Column:
-    """Recode through a literal lookup; unmapped values become null."""
-    pairs = []
-    for k, v in mapping.items():
-        pairs += [F.lit(k), F.lit(v)]
-    col = F.col(c) if isinstance(c, str) else c
-    return F.try_element_at(F.create_map(*pairs), col)
-
-
 def seeded_order_key(key: Column | str, seed: int) -> Column:
     """A pseudo-random but reproducible sort key: a hash of the seed and the row key.
 

@@ -4,7 +4,7 @@ duplicate dimension ids and report-to-feed reconciliation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions import day_from_file_name
@@ -16,17 +16,42 @@ from marketlens.plans.hotel_reports import (
     hotel_dimension,
     valid_responses,
 )
+from marketlens.sources.keyed import KeyedTable
 
 
-def merge_booking_versions(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Merge feed rows into the keyed table of current bookings.
+def booking_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table of current bookings: the newest ``ingested_at`` wins for each booking."""
+    return KeyedTable(spark, folder, ["booking_id"], ["ingested_at"])
 
-    The newest ``ingested_at`` wins per ``booking_id``; exact repeats collapse.
-    Merging in any order or in several runs gives the same table, and merging
-    the same rows again changes nothing (max is idempotent and commutative).
+
+def booking_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Sales of the days and brands that a load changed, before and after its merge.
+
+    ``before`` and ``after`` are the booking table's versions around the merge.
+    A booking that moved counts as changed on its new day and touches its old one.
     """
-    rows = incoming if stored is None else stored.unionByName(incoming)
-    return latest_per_key(rows, ["booking_id"], ["ingested_at"])
+    day = ["booking_date", "brand"]
+    loaded = F.col("status") != "kept"
+    changed = after.where(loaded).select("booking_id", F.lit(True).alias("_touched"))
+
+    def rows(table: DataFrame, touched: Column, new: Column, replaced: Column, side: int) -> DataFrame:
+        def here(c: str, at: int) -> Column:
+            return (F.col(c) if at == side else F.lit(None)).alias(f"{c}_{at}")
+
+        return table.select(*day, touched.alias("touched"), new.cast("long").alias("new"), replaced.cast("long").alias("changed"),
+                            *[here(c, at) for c in ("room_nights", "gmv") for at in (0, 1)])
+
+    no = F.lit(False)
+    found = rows(before.join(changed, "booking_id", "left"), F.coalesce("_touched", no), no, no, 0).unionByName(
+        rows(after, loaded, F.col("status") == "new", F.col("status") == "replaced", 1))
+
+    def total(c: str, name: str, kind: str) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(name)
+
+    return found.groupBy(*day).agg(
+        F.max("touched").alias("_touched"), F.sum("new").alias("new_bookings"), F.sum("changed").alias("changed_bookings"),
+        total("room_nights_0", "room_nights_before", "bigint"), total("room_nights_1", "room_nights_after", "bigint"),
+        total("gmv_0", "gmv_before", MONEY_SUM), total("gmv_1", "gmv_after", MONEY_SUM)).where("_touched").drop("_touched")
 
 
 # Validation reasons in the order they are tested; a row gets the first that applies.

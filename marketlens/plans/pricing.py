@@ -455,12 +455,6 @@ def profit_uplift(optimal: DataFrame, current: DataFrame) -> DataFrame:
         F.when(F.col("profit_before") != 0, F.col("gain") / F.col("profit_before")).alias("gain_frac"))
 
 
-def keep_product_ids(df: DataFrame, products: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose product is in ``products`` (a checked-size semi-join)."""
-    return df.join(products.select("product_id").distinct(), "product_id",
-                   "left_semi")
-
-
 def best_params(scores: DataFrame) -> DataFrame:
     """Per product, the grid point with the lowest backtest error (ties: grid order)."""
     return first_per_key(scores.where(F.col("rmse").isNotNull()), ["product_id"],

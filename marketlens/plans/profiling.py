@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import signed_power
-from marketlens.operators.relational import upsert_by_key
 from marketlens.operators.stats import (
     approx_quantile_bounds,
     clip_to_bounds,
@@ -31,8 +30,9 @@ from marketlens.operators.stats import (
     stratified_split,
     wide_quantiles,
 )
-from marketlens.plans.customers import behaviour_ratios, nps_band
+from marketlens.plans.customers import behaviour_flags, behaviour_ratios, nps_band
 from marketlens.session import materialise
+from marketlens.sources.keyed import STATUS, KeyedTable, found_paths
 from marketlens.sources.sinks import write_csv
 
 RATIOS = ["asp", "refund_per_sales", "return_items_frac", "contacts_per_order", "qc_fail_per_return",
@@ -275,66 +275,70 @@ def profile_labels(scored: DataFrame, cls: str = "class") -> DataFrame:
     return scored.join(table, cls, "left")
 
 
-# ---------------------------------------------------------------- upsert
-
-def upsert_profiles(previous: DataFrame, current: DataFrame, key: str = "customer_id") -> DataFrame:
-    """Current rows replace previous ones; customers absent now are kept.
+# ---------------------------------------------------------------- whole job
 
-    ``status`` is 'new', 'replaced' or 'kept'. Re-applying the same current
-    rows to the result changes no row.
-    """
-    seen = previous.select(key).distinct().withColumn("_seen", F.lit(True))
-    cur = current.join(seen, key, "left").withColumn(
-        "status", F.when(F.col("_seen"), "replaced").otherwise("new")).drop("_seen")
-    merged = upsert_by_key(previous.withColumn("status", F.lit("kept")), cur, [key])
-    return merged
+PROFILE_COLUMNS = ["customer_id", "channel", "online_flag", "location_type", "detractor_flag", "satisfaction", "cluster",
+                   "profile", "profile_name", "score"]
 
 
-def upsert_counts(merged: DataFrame) -> DataFrame:
-    return merged.groupBy("status").agg(F.count(F.lit(1)).alias("customers"))
+def store_forest(model: PipelineModel, predictions: DataFrame, actual: str, path: str) -> None:
+    """Save a fitted forest in ``path``, with its accuracy on each split as CSV in ``path/accuracy``."""
+    model.write().overwrite().save(path)
+    cells = classification_metrics(predictions, actual=actual)
+    write_csv(cells.select("split", "accuracy").distinct(), f"{path}/accuracy")
 
 
-# ---------------------------------------------------------------- whole job
+def profile_table(spark: SparkSession, store: str) -> KeyedTable:
+    return KeyedTable(spark, f"{store}/profiles", ["customer_id"])
 
-PROFILE_COLUMNS = ["customer_id", "channel", "location_type", "satisfaction", "cluster", "profile",
-                   "profile_name", "score"]
 
+def run_profiling(customers: DataFrame, store: str, seed: int = 7, partitions: int | None = None) -> None:
+    """Feature table -> matrix -> PCA -> k-means -> forest learning the clusters -> 0-100
+    score, weighted by the forest's importances -> profile of each predicted class -> merge
+    into the profiles in ``store``.
 
-def customer_profiling(customers: DataFrame, previous: DataFrame | None = None, seed: int = 7,
-                       partitions: int | None = None) -> DataFrame:
-    """Feature table -> matrix -> PCA -> k-means -> forest learning the
-    clusters -> 0-100 score, weighted by the forest's importances -> profile of
-    each predicted class -> merge.
+    The run's customers replace their stored profiles; others stay. ``store/runs``
+    keeps the forest of each run with its accuracy, and as CSV the feature weights,
+    the score's percentiles and how many customers were new, replaced and kept.
 
     The profile comes from the forest's prediction, so customers scored in
     later runs can be profiled by the saved forest without re-clustering.
     The matrix is repartitioned by customer and kept, so fits are
     reproducible for a given seed and partition count.
     """
-    from marketlens.plans.customers import behaviour_flags
-
     customers = materialise(customers)
-    flags = behaviour_flags(customers).select(
-        "customer_id", F.when(F.col("online_flag") == 1, "Online").otherwise("Offline").alias("channel"),
-        "location_type", "satisfaction")
+    spark = customers.sparkSession
+    flags = behaviour_flags(customers).withColumn("channel", F.when(F.col("online_flag") == 1, "Online").otherwise("Offline"))
     matrix = behaviour_matrix(customers)
-    n_parts = partitions or matrix.sparkSession.sparkContext.defaultParallelism
+    n_parts = partitions or spark.sparkContext.defaultParallelism
     matrix = materialise(matrix.repartition(n_parts, "customer_id").sortWithinPartitions("customer_id"))
     pca = fit_pca(matrix)
     clustered = kmeans_clusters(pca_scores(matrix, pca), seed=seed).select(
         "customer_id", *MATRIX_FEATURES, "cluster")
-    split = stratified_split(clustered, "customer_id", "cluster", 0.7, seed)
+    split = materialise(stratified_split(clustered, "customer_id", "cluster", 0.7, seed))
     forest = fit_forest(split.where(F.col("split") == "train"), label="cluster")
-    importance = forest.stages[-1].featureImportances.toArray()
-    weights = dict(zip(CLASSIFIER_FEATURES, importance.tolist()))
-    predicted = materialise(predict(forest, clustered).select("customer_id", "cluster", "predicted", *MATRIX_FEATURES))
-    scored = materialise(customer_score(predicted, weights).join(
-        predicted.select("customer_id", "cluster", "predicted"), "customer_id"))
-    labelled = profile_labels(scored.withColumnRenamed("predicted", "class"), "class")
-    out = labelled.join(flags, "customer_id", "left").select(*PROFILE_COLUMNS)
-    if previous is not None:
-        out = upsert_profiles(previous.select(*PROFILE_COLUMNS), out)
-    return out
+    importance = feature_importance(spark, forest)
+    weights = _weights(importance)
+    predicted = materialise(predict(forest, split))
+    percentiles = materialise(score_bounds(predicted, weights))
+    scored = materialise(customer_score(predicted, weights, percentile_pair(percentiles), carry=["cluster", "predicted"]))
+    labelled = profile_labels(scored, "predicted").join(flags, "customer_id", "left").select(*PROFILE_COLUMNS)
+
+    run = f"{store}/runs/run={len(found_paths(spark, f'{store}/runs/run=*')) + 1}"
+    store_forest(forest, predicted, "cluster", f"{run}/forest")
+    write_csv(importance, f"{run}/weights")
+    write_csv(percentiles, f"{run}/score_bounds")
+    counts = profile_table(spark, store).merge(labelled)
+    write_csv(spark.createDataFrame(list(counts.items()), "status string, customers long"), f"{run}/counts")
+
+
+def profile_changes(spark: SparkSession, store: str) -> DataFrame:
+    """Each stored customer with the profile before the last run and after it."""
+    table = profile_table(spark, store)
+    *_, before, _ = table.versions()
+    earlier = table.read(before).select("customer_id", F.col("profile").alias("previous_profile"))
+    return table.read().join(earlier, "customer_id", "left").select(
+        "customer_id", STATUS, "previous_profile", "profile", "score", "online_flag", "location_type", "detractor_flag")
 
 
 # ---------------------------------------------------------------- scoring with a stored model

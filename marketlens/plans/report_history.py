@@ -1,19 +1,20 @@
-"""The daily run of the hotel reports: stored tables by day and brand.
+"""The daily run of the hotel reports: all reports in one history table, one folder per day.
 
-A run covers a range of days. It replaces what the tables hold for those days and
-leaves all other days as they are, so a day can be run again at any time.
+A run covers a range of days. It replaces what the table holds for those days and
+leaves all other days as they are, so a day can be run again at any time. Each
+report has a struct column of its own, so it is read without the others' columns,
+and one write stores them all.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.plans import hotel_reports as hr
-from marketlens.session import materialise
 from marketlens.sources.sinks import append_history, publish_snapshot, replace_table
 from marketlens.tables import Tables
 
@@ -23,59 +24,62 @@ TOTALS = {"daily_sales": "room_nights", "daily_visits": "visits", "city_bookings
 DAY = {"daily_visits": "visit_date", "city_visits": "visit_date", "nps_counts": "response_date"}
 
 
-def stored_report(spark: SparkSession, store: str, report: str) -> DataFrame | None:
-    """The rows of a stored report, or None before its first run."""
-    try:
-        rows = spark.read.parquet(f"{store}/{report}")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return rows.where("has_rows").drop("has_rows")
+def history(spark: SparkSession, store: str, day: dt.date | None = None) -> DataFrame:
+    """The history table, or one day of it; for one day, no other day's folder is listed."""
+    folder = f"{store}/daily"
+    rows = spark.read.option("basePath", folder).parquet(folder if day is None else f"{folder}/report_date={day}")
+    return rows.where("report is not null")
 
 
-def replace_days(report: DataFrame, store: str, name: str, first: dt.date, last: dt.date) -> None:
-    """Store the report's rows from ``first`` to ``last`` in place of those stored for these days.
+def stored_report(spark: SparkSession, store: str, report: str, day: dt.date | None = None) -> DataFrame:
+    """The stored rows of one report, for all days or one."""
+    return history(spark, store, day).where(F.col("report") == report).select("report_date", f"{report}.*")
 
-    A day and brand that had rows and has none now gets a mark in their place.
-    Rows without a day aren't stored.
+
+def replace_days(reports: dict[str, DataFrame], store: str, first: dt.date | None = None,
+                 last: dt.date | None = None) -> None:
+    """Store the reports' rows from ``first`` to ``last`` in place of all rows of these days.
+
+    Without a range, the rows replace the whole history. Rows without a day aren't
+    stored. Each day of a range gets an empty row too, so that days which have lost
+    all their rows are replaced like any other.
     """
-    spark = report.sparkSession
-    inside = F.col("report_date").between(F.lit(first), F.lit(last))
-    rows = report.withColumnRenamed(DAY.get(name, "booking_date"), "report_date").where(inside).withColumn("has_rows", F.lit(True))
-    keys = ["report_date", "brand"]
-    before = stored_report(spark, store, name)
-    if before is None:  # nothing to replace, so tasks can write the partitions in place
-        rows.repartition(*keys).write.partitionBy(*keys).parquet(f"{store}/{name}")
-        return
-    gone = before.where(inside).select(*keys).distinct().join(rows.select(*keys).distinct(), keys, "left_anti")
-    # Kept first, since these rows come from the table that is about to be written.
-    gone = materialise(gone.withColumn("has_rows", F.lit(False)))
-    rows = rows.unionByName(gone, allowMissingColumns=True)
-    append_history(rows.repartition(*keys), f"{store}/{name}", keys)
-
-
-def run_reports(spark: SparkSession, base: str, store: str, first: dt.date, last: dt.date, as_of: dt.date) -> None:
-    """Store every daily report for a range of days, the seven-day detail, and the frozen city view of ``as_of``."""
+    parts = []
+    for name, report in reports.items():
+        day = F.col(DAY.get(name, "booking_date"))
+        parts.append(report.select(day.alias("report_date"), "brand", F.lit(name).alias("report"),
+                                   F.struct(*[c for c in report.columns if c != DAY.get(name, "booking_date")]).alias(name)))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).where("report_date is not null")
+    spark = rows.sparkSession
+    if first is not None:
+        days = spark.range((last - first).days + 1).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("report_date"))
+        rows = rows.where(F.col("report_date").between(F.lit(first), F.lit(last))).unionByName(days, allowMissingColumns=True)
+    # A fixed number of tasks: days are small, so Spark would join them into a few long tasks.
+    rows = rows.repartition(spark.sparkContext.defaultParallelism, "report_date").sortWithinPartitions("report_date", "report", "brand")
+    if first is None:
+        rows.write.mode("overwrite").partitionBy("report_date").parquet(f"{store}/daily")
+    else:
+        append_history(rows, f"{store}/daily", ["report_date"])
+
+
+def run_reports(spark: SparkSession, base: str, store: str, as_of: dt.date, first: dt.date | None = None,
+                last: dt.date | None = None) -> None:
+    """Store every daily report for a range of days or for all, the seven-day detail, and the frozen city view of ``as_of``."""
     t = Tables(spark, base)
-    bookings = hr.versions_touching(t.hotel_bookings, F.lit(first), F.lit(last))
-    reports = {
+    bookings = t.hotel_bookings if first is None else hr.versions_touching(t.hotel_bookings, F.lit(first), F.lit(last))
+    city_visits = hr.city_visits(t.hotel_visits, t.hotels)
+    replace_days({
         "daily_sales": hr.daily_sales(bookings, t.hotels), "daily_visits": hr.daily_visits(t.hotel_visits, t.hotels),
-        "city_bookings": hr.city_bookings(bookings, t.hotels), "city_visits": hr.city_visits(t.hotel_visits, t.hotels),
+        "city_bookings": hr.city_bookings(bookings, t.hotels), "city_visits": city_visits,
         "nps_counts": hr.nps_counts(t.guest_surveys, t.hotels), "rating_production": hr.rating_production(bookings, t.hotels),
-    }
-    for name, report in reports.items():
-        replace_days(report, store, name, first, last)
+    }, store, first, last)
     replace_table(hr.pnl_detail(t.hotel_bookings, t.hotels, as_of), f"{store}/pnl_detail")
-    cities = hr.city_conversion(hr.city_bookings(t.hotel_bookings, t.hotels), reports["city_visits"], as_of)
+    cities = hr.city_conversion(hr.city_bookings(t.hotel_bookings, t.hotels), city_visits, as_of)
     publish_snapshot(cities.withColumns({"as_of": F.lit(as_of), "view": F.lit("city_conversion")}), f"{store}/frozen")
 
 
 def stored_totals(spark: SparkSession, store: str) -> DataFrame:
     """Rows and total of every report, day and brand in the store."""
-    found = [stored_report(spark, store, name).groupBy(F.lit(name).alias("report"), "report_date", "brand").agg(
-        F.count("*").alias("row_count"), F.sum(measure).cast("bigint").alias("total")) for name, measure in TOTALS.items()]
-    out = found[0]
-    for rows in found[1:]:
-        out = out.unionByName(rows)
-    return out
+    measure = F.coalesce(*[F.col(f"{name}.{column}") for name, column in TOTALS.items()])
+    return history(spark, store).groupBy("report", "report_date", "brand").agg(
+        F.count("*").alias("row_count"), F.sum(measure).cast("bigint").alias("total"))

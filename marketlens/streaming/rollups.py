@@ -1,28 +1,29 @@
 """Incremental report maintenance with Structured Streaming.
 
-Both jobs read a folder of arriving Parquet files with a declared schema and
-keep a report table current with ``foreachBatch``. Each micro-batch:
+``keep_arrivals`` copies landed files into a table of raw rows, batch by batch.
+The report jobs read such a folder with a declared schema. A keyed state, which
+Spark splits by key and saves with each batch, tells them what is new:
 
-1. stores its raw rows, partitioned by report date and ``batch_id`` (a
-   replayed batch overwrites its own partitions instead of appending);
-2. finds the report dates it touches;
-3. recomputes the report for those dates only, from the stored raw rows,
-   with the same plan as the batch report;
-4. overwrites only those date partitions of the report table.
+- of each booking, its newest version and every day that a version was dated;
+- of survey answers, which ids have been counted.
+
+Each micro-batch appends its rows to a log by report day, recomputes the report
+for these days only, with the same plan as the batch report, and overwrites only
+their partitions. Neither the state of other keys nor the log of other days is read.
 
 Progress lives in the streaming checkpoint, so a stopped job resumes at the
-first unfinished batch, and because every step is a deterministic function
-of the stored rows, replaying a batch leaves the same result.
+first unfinished batch. A replayed batch starts from the state before it and
+overwrites its own part of the log, so it leaves the same result.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Callable
+import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketlens.plans import hotel_reports as hr
 from marketlens.sources.sinks import append_history
@@ -31,78 +32,83 @@ from marketlens.tables import SCHEMAS
 SALES_KEYS = ["booking_date", "brand", "price_bucket", "segment", "cluster"]
 NPS_KEYS = ["response_date", "brand", "price_bucket", "segment", "flag_le_1000", "flag_gs",
             "flag_alt_accommodation"]
-# A report date whose rows all moved away (a booking re-sent under another
-# date) is rewritten as one marker row, since a partition overwrite cannot
-# express "no rows"; readers drop the markers.
-REMOVED = "_removed"
+# Every stored day has one empty row with this mark, so that a day which lost
+# all its rows (a booking re-sent under another date) is overwritten too.
+EMPTY = "_empty"
+
+
+def _arriving(spark: SparkSession, table: str, folder: str, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
-def _paths(store: str) -> dict[str, str]:
-    return {"raw": os.path.join(store, "raw"), "report": os.path.join(store, "report")}
+def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
+def keep_arrivals(spark: SparkSession, table: str, landing: str, kept: str, checkpoint: str,
+                  files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Copy the rows of files landing in ``landing`` to ``kept``, each once.
+
+    ``kept`` lists the files of each batch, and the report jobs can stream from it.
+    """
+    rows = _arriving(spark, table, landing, files_per_batch)
+    return _start(rows.writeStream.format("parquet").option("path", kept), checkpoint, available_now)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def _log_days(rows: DataFrame, batch_id: int, log: str) -> tuple[list[dt.date], DataFrame | None]:
+    """Append a batch to the log by ``day``. Returns its days, and all rows that the log holds for them."""
+    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+    append_history(rows.repartition("day"), log, ["day", "batch_id"])
+    days = sorted(r.day for r in rows.select("day").distinct().collect())  # at most one for each calendar day
+    rows.unpersist()
+    if not days:
+        return days, None
+    logged = rows.sparkSession.read.option("basePath", log).schema(rows.schema).parquet(*[f"{log}/day={day}" for day in days])
+    return days, logged.drop("day", "batch_id")
 
 
-def _stored(spark: SparkSession, path: str, schema: str, partitions: str) -> DataFrame:
-    """The stored table at ``path``; an empty frame before the first write."""
-    full = f"{schema}, {partitions}"
-    if not _table_exists(spark, path):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path)
+def _replace_days(report: DataFrame, key: str, days: Sequence[dt.date], path: str) -> None:
+    """Overwrite the stored report's ``days``."""
+    marks = report.sparkSession.createDataFrame([(day, True) for day in days], f"{key} date, {EMPTY} boolean")
+    rows = report.where(F.col(key).isin(days)).withColumn(EMPTY, F.lit(False)).unionByName(marks, allowMissingColumns=True)
+    append_history(rows.repartition(key), path, [key])
 
 
-def _dates_list(df: DataFrame, col: str) -> list:
-    """Distinct report dates of a micro-batch (at most one per calendar day)."""
-    return [r[0] for r in df.select(col).distinct().collect()]
+def _stored_report(spark: SparkSession, store: str, columns: Sequence[str]) -> DataFrame:
+    return spark.read.parquet(f"{store}/report").where(~F.col(EMPTY)).select(*columns)
 
 
 # ---------------------------------------------------------------- daily sales
 
+def newest_versions(bookings: DataFrame) -> DataFrame:
+    """Each booking's newest version, once for every ``day`` that any of its versions was dated.
+
+    On days that the booking has left, the row says that it now counts elsewhere.
+    """
+    rest = [c for c in bookings.columns if c not in ("booking_id", "ingested_at")]
+    found = bookings.groupBy("booking_id").agg(F.max(F.struct("ingested_at", *rest)).alias("row"),
+                                               F.collect_set("booking_date").alias("days"))
+    return found.select("booking_id", "row.*", F.explode("days").alias("day"))
+
+
 def sales_batch_step(hotels: DataFrame, store: str) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` step that folds arriving booking rows into the daily sales table."""
-    paths = _paths(store)
+    """The ``foreachBatch`` step that folds newest versions of bookings into the daily sales table."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        append_history(rows, paths["raw"], ["booking_date", "batch_id"])
-        raw = _stored(spark, paths["raw"], SCHEMAS["hotel_bookings"], "batch_id BIGINT")
-        ids = batch.select("booking_id").distinct()
-        # Dates holding any version of a booking in this batch: a re-sent
-        # booking under a new date also changes its old date.
-        touched = _dates_list(raw.select("booking_id", "booking_date")
-                              .join(ids, "booking_id", "left_semi"), "booking_date")
-        if not touched:
-            return
-        in_dates = raw.where(F.col("booking_date").isin(touched))
-        versions = (raw.select("booking_id", "ingested_at")
-                    .join(in_dates.select("booking_id").distinct(), "booking_id", "left_semi")
-                    .groupBy("booking_id").agg(F.max("ingested_at").alias("ingested_at")))
-        # Latest versions whose date is one of the touched dates.
-        current = in_dates.join(versions, ["booking_id", "ingested_at"], "left_semi")
-        report = hr.daily_sales(current.drop("batch_id"), hotels).withColumn(REMOVED, F.lit(False))
-        markers = (spark.createDataFrame([(d,) for d in touched], "booking_date DATE")
-                   .join(report.select("booking_date").distinct(), "booking_date", "left_anti"))
-        for c, t in report.dtypes:
-            if c not in ("booking_date", REMOVED):
-                markers = markers.withColumn(c, F.lit(None).cast(t))
-        markers = markers.withColumn(REMOVED, F.lit(True)).select(*report.columns)
-        append_history(report.unionByName(markers), paths["report"], ["booking_date"])
+        days, bookings = _log_days(batch, batch_id, f"{store}/bookings")
+        if days:
+            _replace_days(hr.daily_sales(bookings, hotels), "booking_date", days, f"{store}/report")
 
     return step
 
 
 def stored_daily_sales(spark: SparkSession, store: str) -> DataFrame:
-    """The maintained daily sales table, without removal markers."""
-    path = _paths(store)["report"]
-    out = spark.read.parquet(path)
-    return out.where(~F.col(REMOVED)).select(
-        *SALES_KEYS, "bookings", "room_nights", "gmv", "gross_revenue", "selling_price", "fee")
+    """The maintained daily sales table."""
+    return _stored_report(spark, store, [*SALES_KEYS, *hr.SALES_MEASURES])
 
 
 def start_daily_sales(spark: SparkSession, arrivals: str, hotels: DataFrame, store: str,
@@ -110,68 +116,37 @@ def start_daily_sales(spark: SparkSession, arrivals: str, hotels: DataFrame, sto
                       available_now: bool = True) -> StreamingQuery:
     """Stream booking files from ``arrivals`` into the daily sales table under ``store``.
 
-    ``checkpoint`` holds the stream's progress; restarting with the same
+    ``checkpoint`` holds the stream's progress and state; restarting with the same
     folder resumes where the last run stopped.
     """
-    reader = spark.readStream.schema(SCHEMAS["hotel_bookings"])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    writer = (reader.parquet(arrivals).writeStream
-              .foreachBatch(sales_batch_step(hotels, store))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 minute")
-    return writer.start()
+    rows = newest_versions(_arriving(spark, "hotel_bookings", arrivals, files_per_batch))
+    return _start(rows.writeStream.outputMode("update").foreachBatch(sales_batch_step(hotels, store)), checkpoint, available_now)
 
 
 # ---------------------------------------------------------------- guest NPS
 
 def nps_batch_step(hotels: DataFrame, store: str) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` step that folds arriving survey answers into the NPS table.
+    """The ``foreachBatch`` step that folds new survey answers into the NPS table.
 
-    A response id already stored by an earlier batch is dropped; answers
-    land on their ``responded_at`` day whenever they arrive.
+    Answers land on their ``responded_at`` day whenever they arrive.
     """
-    paths = _paths(store)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = (batch.withColumn("response_date", F.to_date("responded_at"))
-                .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        raw = _stored(spark, paths["raw"], SCHEMAS["guest_surveys"],
-                      "response_date DATE, batch_id BIGINT")
-        ids = rows.select("response_id").distinct()
-        earlier = (raw.where(F.col("batch_id") < batch_id).select("response_id")
-                   .join(ids, "response_id", "left_semi"))
-        fresh = rows.join(earlier, "response_id", "left_anti").dropDuplicates(["response_id"])
-        append_history(fresh, paths["raw"], ["response_date", "batch_id"])
-        touched = _dates_list(fresh, "response_date")
-        if not touched:
-            return
-        raw = _stored(spark, paths["raw"], SCHEMAS["guest_surveys"],
-                      "response_date DATE, batch_id BIGINT")
-        answers = raw.where(F.col("response_date").isin(touched)).drop("response_date", "batch_id")
-        append_history(hr.nps_counts(answers, hotels), paths["report"], ["response_date"])
+        days, answers = _log_days(batch.withColumn("day", F.to_date("responded_at")), batch_id, f"{store}/answers")
+        if days:
+            _replace_days(hr.nps_counts(answers, hotels), "response_date", days, f"{store}/report")
 
     return step
 
 
 def stored_nps_counts(spark: SparkSession, store: str) -> DataFrame:
     """The maintained NPS counts table."""
-    out = spark.read.parquet(_paths(store)["report"])
-    return out.select(*NPS_KEYS, "promoters", "passives", "detractors", "responses")
+    return _stored_report(spark, store, [*NPS_KEYS, "promoters", "passives", "detractors", "responses"])
 
 
 def start_nps_counts(spark: SparkSession, arrivals: str, hotels: DataFrame, store: str,
                      checkpoint: str, files_per_batch: int | None = None,
                      available_now: bool = True) -> StreamingQuery:
-    """Stream survey files from ``arrivals`` into the NPS counts table under ``store``."""
-    reader = spark.readStream.schema(SCHEMAS["guest_surveys"])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    writer = (reader.parquet(arrivals).writeStream
-              .foreachBatch(nps_batch_step(hotels, store))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 minute")
-    return writer.start()
+    """Stream survey files from ``arrivals`` into the NPS counts table under ``store``; each answer counts once."""
+    rows = _arriving(spark, "guest_surveys", arrivals, files_per_batch).dropDuplicates(["response_id"])
+    return _start(rows.writeStream.foreachBatch(nps_batch_step(hotels, store)), checkpoint, available_now)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
+from pathlib import Path
 
 from marketlens.plans import hotel_quality as hq
 from marketlens.plans import hotel_reports as hr
@@ -64,13 +66,70 @@ def test_survey_answers_fail_with_the_first_reason(spark):
 
 def test_a_rerun_replaces_its_days_only(spark, scratch):
     def report(rows):
-        return spark.createDataFrame([(day(d), b, n) for d, b, n in rows], "booking_date date, brand string, room_nights bigint")
+        return {"r": spark.createDataFrame([(day(d), b, n) for d, b, n in rows],
+                                           "booking_date date, brand string, room_nights bigint")}
 
-    def stored():
-        return sorted((r.report_date.day, r.brand, r.room_nights) for r in rh.stored_report(spark, scratch + "/s", "r").collect())
+    def stored(only=None):
+        return sorted((r.report_date.day, r.brand, r.room_nights) for r in rh.stored_report(spark, scratch, "r", only).collect())
 
-    rh.replace_days(report([("01", "A", 1), ("02", "A", 2), ("02", "B", 3)]), scratch + "/s", "r", day("01"), day("30"))
+    rh.replace_days(report([("01", "A", 1), ("02", "A", 2), ("02", "B", 3)]), scratch)
     assert stored() == [(1, "A", 1), (2, "A", 2), (2, "B", 3)]
     for _ in range(2):  # the second day changes and loses a brand; the first is outside the run
-        rh.replace_days(report([("01", "A", 9), ("02", "A", 5)]), scratch + "/s", "r", day("02"), day("02"))
+        rh.replace_days(report([("01", "A", 9), ("02", "A", 5)]), scratch, day("02"), day("02"))
         assert stored() == [(1, "A", 1), (2, "A", 5)]
+        assert stored(day("02")) == [(2, "A", 5)]
+    rh.replace_days(report([]), scratch, day("02"), day("03"))  # no rows are left in these days
+    assert stored() == [(1, "A", 1)]
+
+
+def test_daily_run_stores_all_reports(spark, scratch):
+    place = {"city": "Pune", "state": "MH", "city_tier": "Tier 1", "city_type": "Metro", "cluster": "A",
+             "star_rating": 3, "chain": "Own"}
+    tables = {"hotels": [hotel | place for hotel in HOTELS],
+              "hotel_bookings": [booking(1, "29", 29, room_nights=5, pay_mode="prepaid"), booking(2, "29", 29, pay_mode="prepaid"),
+                                 booking(1, "30", 30, room_nights=2, pay_mode="prepaid")],
+              "hotel_visits": [{"file_name": "f", "loaded_at": dt.datetime(2025, 6, 30), "brand": "A", "channel": "all",
+                                "hotel_ref": "2", "visit_date": day("30"), "visits": 4, "orders": 1}],
+              "guest_surveys": [{"response_id": 1, "brand": "A", "hotel_id": "1", "score": 9,
+                                 "responded_at": dt.datetime(2025, 6, 29, 8), "received_at": dt.datetime(2025, 6, 30)}]}
+    for name, rows in tables.items():
+        table(spark, name, rows).write.parquet(f"{scratch}/in/{name}.parquet")
+
+    def totals():
+        return {(r.report, r.report_date.day): (r.brand, r.row_count, r.total)
+                for r in rh.stored_totals(spark, f"{scratch}/out").collect()}
+
+    expected = {("daily_sales", 29): ("A", 1, 1), ("daily_sales", 30): ("A", 1, 2), ("city_bookings", 29): ("A", 1, 1),
+                ("city_bookings", 30): ("A", 1, 2), ("rating_production", 29): ("A", 1, 1),
+                ("rating_production", 30): ("A", 1, 2), ("daily_visits", 30): ("A", 1, 4), ("city_visits", 30): ("A", 1, 4),
+                ("nps_counts", 29): ("A", 1, 1)}
+    for span in [(), (day("30"), day("30")), (day("29"), day("29"))]:
+        rh.run_reports(spark, f"{scratch}/in", f"{scratch}/out", dt.date(2025, 7, 1), *span)
+        assert totals() == expected
+    assert spark.read.parquet(f"{scratch}/out/pnl_detail").agg({"room_nights": "sum"}).first()[0] == 3
+    assert spark.read.parquet(f"{scratch}/out/frozen/as_of=2025-07-01").count() > 0
+
+
+def test_a_load_restates_the_days_it_touches(spark, scratch):
+    table_of_bookings = hq.booking_table(spark, scratch)
+    money = {"gmv": Decimal(10)}
+    stored = [booking(1, "10", 10, **money), booking(2, "11", 11, **money), booking(3, "12", 12, **money), booking(6, "20", 20)]
+    load = [booking(1, "13", 24, room_nights=4, gmv=Decimal(40)), booking(2, "11", 24, room_nights=2, gmv=Decimal(5)),
+            booking(2, "11", 24, room_nights=2, gmv=Decimal(5)), booking(4, "11", 24, **money),
+            booking(6, "21", 19), booking(5, "23", 24, room_nights=9), booking(5, "24", 25)]
+    assert table_of_bookings.merge(table(spark, "hotel_bookings", stored)) == {"new": 4, "replaced": 0, "kept": 0}
+    assert table_of_bookings.merge(table(spark, "hotel_bookings", load)) == {"new": 2, "replaced": 2, "kept": 2}
+    got = hq.booking_restatement(table_of_bookings.read(1), table_of_bookings.read(2)).collect()
+    assert sorted((r.booking_date.day, *r[2:]) for r in got) == [
+        (10, 0, 0, 1, 0, 10, 0), (11, 1, 1, 1, 3, 10, 15), (13, 0, 1, 0, 4, 0, 40), (24, 1, 0, 0, 1, 0, 0)]
+    # Loading the same rows again changes nothing.
+    assert table_of_bookings.merge(table(spark, "hotel_bookings", load)) == {"new": 0, "replaced": 0, "kept": 6}
+
+
+def test_an_unfinished_version_is_not_read(spark, scratch):
+    bookings = hq.booking_table(spark, scratch)
+    bookings.merge(table(spark, "hotel_bookings", [booking(1, "10", 10)]))
+    Path(scratch, "version=2").mkdir()  # what a merge leaves that was ended midway
+    assert bookings.versions() == [1] and bookings.read().count() == 1
+    bookings.merge(table(spark, "hotel_bookings", [booking(2, "10", 10)]))
+    assert bookings.versions() == [1, 3] and bookings.read().count() == 2

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens import catalog
 from marketlens.plans import profiling as pf
+from marketlens.sources.keyed import KeyedTable
 from tests.oracle import assert_same, duck_rows, oracle_text
 
 SQL_QUERIES = ["behaviour_matrix", "cluster_index", "classification_metrics", "customer_score",
@@ -120,8 +121,35 @@ def test_score_bounds_and_csv(spark, sf001, scratch):
     assert spark.read.option("header", True).csv(path).count() == 2
 
 
-def test_upsert_is_idempotent(spark, sf001):
-    merged = catalog.profile_upsert(spark, sf001)
+def test_upsert_is_idempotent(spark, sf001, scratch):
+    merged = catalog.profile_upsert(spark, sf001, folder=scratch)
     current = catalog.customer_location(spark, sf001)
-    again = pf.upsert_profiles(merged.drop("status"), current).select("customer_id", "city", "location_type")
-    assert sorted(again.collect()) == sorted(merged.drop("status").collect())
+    table = KeyedTable(spark, scratch, ["customer_id"])
+    counts = table.merge(current)
+    assert counts["new"] == 0 and counts["replaced"] == current.count()
+    assert sorted(table.read().drop("status").collect()) == sorted(merged.drop("status").collect())
+
+
+def test_profiling_runs_share_one_store(spark, sf0001, scratch):
+    """The second run replaces, adds and keeps customers, and each run keeps its forest and figures."""
+    ends = ("2024-12-31", "2025-06-30")
+    customers = [{r.customer_id for r in catalog.customer_360(spark, sf0001, end).select("customer_id").collect()} for end in ends]
+    for end in ends:
+        catalog.customer_profiling(spark, sf0001, end, store=scratch)
+    rows = {r.customer_id: r for r in pf.profile_changes(spark, scratch).collect()}
+    first, second = customers
+    for status, ids in {"new": second - first, "replaced": second & first, "kept": first - second}.items():
+        assert ids and {c for c, r in rows.items() if r.status == status} == ids
+    assert all(r.profile in (0, 1, 2) and 0 <= r.score <= 100 for r in rows.values())
+    assert all(r.profile == r.previous_profile for r in rows.values() if r.status == "kept")
+    assert all((r.previous_profile is None) == (r.status == "new") for r in rows.values())
+    medians = {p: np.median([r.score for r in rows.values() if r.status != "kept" and r.profile == p])
+               for p in {r.profile for r in rows.values() if r.status != "kept"}}
+    assert medians[0] == max(medians.values()) and medians[1] == min(medians.values())
+    counts = spark.read.option("header", True).csv(f"{scratch}/runs/run=2/counts").collect()
+    assert {r.status: int(r.customers) for r in counts} == {
+        "new": len(second - first), "replaced": len(second & first), "kept": len(first - second)}
+    for run in (1, 2):
+        PipelineModel.load(f"{scratch}/runs/run={run}/forest")
+        accuracy = spark.read.option("header", True).csv(f"{scratch}/runs/run={run}/forest/accuracy").collect()
+        assert {r.split for r in accuracy} == {"train", "test"} and all(float(r.accuracy) > 0.8 for r in accuracy)
