@@ -34,11 +34,16 @@ def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
     return np.hstack([np.sin(angle), np.cos(angle)])
 
 
-class TrendModel:
-    """A fitted series: call :meth:`predict` on any days (as ``datetime64[D]``)."""
+class TrendModels:
+    """One series fitted once for each pair of flexibility scales.
 
-    def __init__(self, days: np.ndarray, y: np.ndarray, changepoint_scale: float,
-                 seasonality_scale: float):
+    All fits share the design and its products with the series, so each step
+    solves their small systems together. :meth:`predict` takes any days (as
+    ``datetime64[D]``).
+    """
+
+    def __init__(self, days: np.ndarray, y: np.ndarray, changepoint_scales: np.ndarray,
+                 seasonality_scales: np.ndarray):
         day_num = days.astype("datetime64[D]").astype(np.int64).astype(float)
         self.t0 = day_num.min()
         self.span = max(day_num.max() - self.t0, 1.0)
@@ -52,33 +57,38 @@ class TrendModel:
         else:
             self.changepoints = np.empty(0)
         self.yearly = (day_num.max() - day_num.min()) >= YEARLY_MIN_DAYS
-        x = self._design(day_num)
-        n_trend, n_cp = 2, len(self.changepoints)
-        base_pen = np.concatenate([
-            np.full(n_trend, 1.0 / _TREND_PRIOR_SCALE ** 2),
-            np.zeros(n_cp),
-            np.full(x.shape[1] - n_trend - n_cp, 1.0 / seasonality_scale ** 2)])
-        cp = slice(n_trend, n_trend + n_cp)
-        target = y / self.y_scale
-        xtx, xty = x.T @ x, x.T @ target
-        sigma2 = max(float(np.var(target)), 1e-4)
-        w = np.linalg.lstsq(x, target, rcond=None)[0]
+        self._n_trend_cols = 2 + len(self.changepoints)
+        self._n_weekly = 2 * WEEKLY_ORDER
+        self._fit(self._design(day_num), y / self.y_scale, np.asarray(changepoint_scales, float),
+                  np.asarray(seasonality_scales, float))
+
+    def _fit(self, x: np.ndarray, target: np.ndarray, changepoint_scales: np.ndarray,
+             seasonality_scales: np.ndarray) -> None:
+        fits, width = len(changepoint_scales), x.shape[1]
+        cp, diagonal = slice(2, self._n_trend_cols), np.arange(width)
+        pen = np.zeros((fits, width))
+        pen[:, :2] = 1.0 / _TREND_PRIOR_SCALE ** 2
+        pen[:, self._n_trend_cols:] = 1.0 / seasonality_scales[:, None] ** 2
+        xtx, xty, squares = x.T @ x, x.T @ target, target @ target
+        sigma2 = np.full(fits, max(float(np.var(target)), 1e-4))
+        w = np.tile(np.linalg.lstsq(x, target, rcond=None)[0], (fits, 1))
+        left = np.arange(fits)  # fits that still move
         for _ in range(_IRLS_STEPS):
-            pen = base_pen.copy()
             # |d| / tau is replaced by d^2 / (2 tau |d_prev|): a quadratic
             # bound that meets the L1 term at the previous solution.
-            pen[cp] = 1.0 / (changepoint_scale * np.maximum(np.abs(w[cp]), 1e-6))
-            w_new = np.linalg.solve(xtx / sigma2 + np.diag(pen), xty / sigma2)
-            resid = target - x @ w_new
-            sigma2 = max(float(np.mean(resid ** 2)), 1e-8)
-            done = np.max(np.abs(w_new - w)) < 1e-7
-            w = w_new
-            if done:
+            pen[left, cp] = 1.0 / (changepoint_scales[left, None] * np.maximum(np.abs(w[left, cp]), 1e-6))
+            systems = xtx / sigma2[left, None, None]
+            systems[:, diagonal, diagonal] += pen[left]
+            w_new = np.linalg.solve(systems, (xty / sigma2[left, None])[:, :, None])[:, :, 0]
+            # The squared residuals' sum, from the products that all fits share.
+            rest = squares - 2 * w_new @ xty + ((w_new @ xtx) * w_new).sum(axis=1)
+            sigma2[left] = np.maximum(rest / len(target), 1e-8)
+            moved = np.max(np.abs(w_new - w[left]), axis=1) >= 1e-7
+            w[left] = w_new
+            left = left[moved]
+            if not len(left):
                 break
-        self.coef = w
-        self.sigma = float(np.sqrt(sigma2))
-        self._n_trend_cols = n_trend + n_cp
-        self._n_weekly = 2 * WEEKLY_ORDER
+        self.coef, self.sigma = w, np.sqrt(sigma2)
 
     def _design(self, day_num: np.ndarray) -> np.ndarray:
         t = (day_num - self.t0) / self.span
@@ -89,15 +99,20 @@ class TrendModel:
             cols.append(_fourier(day_num, 365.25, YEARLY_ORDER))
         return np.hstack(cols)
 
-    def predict(self, days: np.ndarray) -> pd.DataFrame:
-        """trend, weekly, yhat and a 95% band (from the residual spread) per day."""
-        day_num = days.astype("datetime64[D]").astype(np.int64).astype(float)
-        x = self._design(day_num)
-        parts = x * self.coef[None, :]
+    def _design_at(self, days: np.ndarray) -> np.ndarray:
+        return self._design(days.astype("datetime64[D]").astype(np.int64).astype(float))
+
+    def predict_all(self, days: np.ndarray) -> np.ndarray:
+        """yhat of every fit (rows) and day (columns)."""
+        return self.coef @ self._design_at(days).T * self.y_scale
+
+    def predict(self, days: np.ndarray, fit: int = 0) -> pd.DataFrame:
+        """trend, weekly, yhat and a 95% band (from the residual spread) per day, by one of the fits."""
+        parts = self._design_at(days) * self.coef[fit][None, :]
         trend = parts[:, : self._n_trend_cols].sum(axis=1)
         weekly = parts[:, self._n_trend_cols: self._n_trend_cols + self._n_weekly].sum(axis=1)
         yhat = parts.sum(axis=1)
-        band = BAND_Z * self.sigma
+        band = BAND_Z * self.sigma[fit]
         s = self.y_scale
         return pd.DataFrame({"trend": trend * s, "weekly": weekly * s, "yhat": yhat * s,
                              "yhat_lower": (yhat - band) * s, "yhat_upper": (yhat + band) * s})
@@ -111,5 +126,4 @@ def fit_and_predict(days: np.ndarray, y: np.ndarray, future_days: np.ndarray,
         nan = np.full(len(future_days), np.nan)
         return pd.DataFrame({"trend": nan, "weekly": nan, "yhat": nan,
                              "yhat_lower": nan, "yhat_upper": nan})
-    model = TrendModel(days[ok], y[ok], changepoint_scale, seasonality_scale)
-    return model.predict(future_days)
+    return TrendModels(days[ok], y[ok], [changepoint_scale], [seasonality_scale]).predict(future_days)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.distributions import t_critical, t_p_value
-from marketlens.operators.forecast import fit_and_predict
+from marketlens.operators.forecast import TrendModels, fit_and_predict
 from marketlens.operators.relational import first_per_key
 from marketlens.session import materialise
 
@@ -516,59 +516,40 @@ def trend_forecast(series: DataFrame, params: DataFrame | None = None, horizon:
     return rows.groupBy("product_id").applyInPandas(_forecast_group(horizon), FORECAST_SCHEMA)
 
 
-def parameter_grid() -> Column:
-    """The flexibility grid as an array of structs, for ``explode``."""
-    points = [(c, s) for c in CHANGEPOINT_SCALES for s in SEASONALITY_SCALES]
-    return F.array(*[F.struct(F.lit(i).alias("grid_index"), F.lit(c).alias("changepoint_scale"),
-                              F.lit(s).alias("seasonality_scale"))
-                     for i, (c, s) in enumerate(points)])
-
-
 SCORE_SCHEMA = ("product_id BIGINT, grid_index INT, changepoint_scale DOUBLE, "
                 "seasonality_scale DOUBLE, rmse DOUBLE, folds BIGINT")
 
 
 def _score_group(horizon: int):
+    grid = np.array([(c, s) for c in CHANGEPOINT_SCALES for s in SEASONALITY_SCALES], float)
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ds")
         days = _days(pdf["ds"])
         y = pd.to_numeric(pdf["y"]).astype(float).to_numpy()
-        cps = float(pdf["changepoint_scale"].iloc[0])
-        sps = float(pdf["seasonality_scale"].iloc[0])
+        sold = ~np.isnan(y)
         errors, folds = [], 0
         for cutoff in _days(pd.Series(pdf["cutoffs"].iloc[0])):
-            fit = days <= cutoff
-            ahead = np.arange(cutoff + np.timedelta64(1, "D"),
-                              cutoff + np.timedelta64(horizon + 1, "D"))
-            pred = fit_and_predict(days[fit], y[fit], ahead, cps, sps)["yhat"].to_numpy()
-            actual = pd.Series(y, index=days).reindex(ahead).to_numpy()
-            ok = ~np.isnan(actual) & ~np.isnan(pred)
-            if ok.any():
+            known, ahead = sold & (days <= cutoff), sold & (days > cutoff) & (days <= cutoff + np.timedelta64(horizon, "D"))
+            if known.sum() > 1 and ahead.any():
                 folds += 1
-                errors.append(pred[ok] - actual[ok])
-        rmse = float(np.sqrt(np.mean(np.concatenate(errors) ** 2))) if errors else np.nan
-        return pd.DataFrame({"product_id": [pdf["product_id"].iloc[0]],
-                             "grid_index": [int(pdf["grid_index"].iloc[0])],
-                             "changepoint_scale": [cps], "seasonality_scale": [sps],
-                             "rmse": [rmse], "folds": [folds]})
+                errors.append(TrendModels(days[known], y[known], *grid.T).predict_all(days[ahead]) - y[ahead])
+        rmse = np.sqrt(np.mean(np.hstack(errors) ** 2, axis=1)) if errors else np.full(len(grid), np.nan)
+        return pd.DataFrame({"product_id": pdf["product_id"].iloc[0], "grid_index": np.arange(len(grid)),
+                             "changepoint_scale": grid[:, 0], "seasonality_scale": grid[:, 1], "rmse": rmse, "folds": folds})
     return run
 
 
 def grid_scores(holdout: DataFrame, horizon: int = FOLD_HORIZON, period: int = FOLD_PERIOD) -> DataFrame:
     """Backtest RMSE of every grid point per product over its rolling-origin folds.
 
-    Each (product, grid point) is one group holding one training series and
-    its fold cutoffs, so all folds of a pair run in one task; the 25 points of
-    a product spread over 25 tasks.
+    Each product is one group holding one training series and its fold cutoffs.
+    A fold's matrices are built once and serve all grid points.
     """
     train = holdout.where(F.col("split") == "train").select("product_id", "ds", "y")
     cutoffs = backtest_folds(holdout, horizon, period).groupBy("product_id").agg(
         F.collect_list("cutoff").alias("cutoffs"))
-    rows = (train.join(cutoffs, "product_id")
-            .select("*", F.explode(parameter_grid()).alias("_g"))
-            .select("product_id", "ds", "y", "cutoffs", "_g.*"))
-    return rows.groupBy("product_id", "grid_index").applyInPandas(
-        _score_group(horizon), SCORE_SCHEMA)
+    return train.join(cutoffs, "product_id").groupBy("product_id").applyInPandas(_score_group(horizon), SCORE_SCHEMA)
 
 
 def tune_forecast(holdout: DataFrame, horizon: int = FOLD_HORIZON, period: int = FOLD_PERIOD) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlens import catalog
 from marketlens.plans import lookalike as la
 from marketlens.plans import profiling as pf
+from marketlens.operators import grouped_clusters as gc
 from marketlens.plans import segments as sg
 from tests.oracle import assert_same, oracle_text
 
@@ -93,3 +94,26 @@ def test_audience_lists_the_most_similar_non_buyers(spark):
         rows, "segment STRING, category INT, customer_id STRING, cohort STRING, similarity DOUBLE")
     got = sorted(map(tuple, la.lookalike_audience(similarity, size=2).collect()))
     assert got == [("Value", 0, 1, "a", 0.9), ("Value", 0, 2, "b", 0.9), ("Value", 1, 1, "c", 0.1)]
+
+
+def test_groups_are_clustered_side_by_side(spark):
+    """Three well parted clouds in each of two groups are found again, whatever their place and size."""
+    random = np.random.default_rng(1)
+    clouds = {"a": [(0, 0, 0), (9, 0, 0), (0, 9, 0)], "b": [(50, 1, 1), (50, 1, 9), (58, 1, 1)], "alone": [(1, 2, 3)]}
+    rows = [(f"{name}{i}-{j}", name, [float(x) for x in np.array(centre) + random.normal(0, 0.3, 3)])
+            for name, centres in clouds.items() for i, centre in enumerate(centres)
+            for j in range(1 if name == "alone" else 40 * (i + 1))]
+    table = spark.createDataFrame(rows, "id string, name string, values array<double>").repartition(5)
+    sizes, models = gc.fit_components(table, 3, 2)
+    assert sizes == {"a": 240, "b": 240, "alone": 1}
+    values = np.array([v for _, name, v in rows if name == "b"])
+    scores = gc.project(table, models).where("name = 'b'").toPandas()["values"]
+    largest = np.sort(np.linalg.eigvalsh(np.cov(values.T)))[::-1][:2]
+    assert np.allclose(np.var(np.stack(scores), axis=0, ddof=1), largest)
+    scores = gc.project(table, models)
+    found = gc.label(scores, gc.fit_centres(scores, sizes, "id", 3, seed=5)).collect()
+    clusters = {}
+    for r in found:
+        clusters.setdefault((r.name, r.id.split("-")[0]), set()).add(r.cluster)
+    assert len(clusters) == 7 and all(len(c) == 1 for c in clusters.values())
+    assert len({(name, *c) for (name, _), c in clusters.items()}) == 7
