@@ -135,17 +135,22 @@ def latest_returns(returns: DataFrame, orders: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- support
 
+def order_touches(cases: DataFrame) -> DataFrame:
+    return cases.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.sum("touches").alias("_order_touches"))
+
+
+def customer_touches(cases: DataFrame) -> DataFrame:
+    return cases.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.sum("touches").alias("_customer_touches"))
+
+
 def ticket_contacts(base: DataFrame, cases: DataFrame) -> DataFrame:
     """Support touches per customer through their regular items' orders (an
     order's total once per item), else the touches logged against the customer."""
-    per_order = cases.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-        F.sum("touches").alias("_order_touches"))
-    per_customer = cases.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.sum("touches").alias("_customer_touches"))
     by_orders = (regular_customer_rows(base).select("customer_id", "order_id")
-                 .join(per_order, "order_id", "left")
+                 .join(order_touches(cases), "order_id", "left")
                  .groupBy("customer_id").agg(F.sum("_order_touches").alias("_by_orders")))
-    return by_orders.join(per_customer, "customer_id", "left").select(
+    return by_orders.join(customer_touches(cases), "customer_id", "left").select(
         "customer_id",
         F.coalesce("_by_orders", "_customer_touches").cast("bigint").alias("ticket_contacts"))
 
@@ -242,17 +247,25 @@ def order_summary(base: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("items"))
 
 
+def returned_items(latest: DataFrame) -> DataFrame:
+    """Items whose latest return counts, with its refund and quality check."""
+    return latest.where(F.col("return_item_id").isNotNull()).select(
+        "order_id", F.col("return_item_id").alias("item_id"), "refund_amount", "qc_status")
+
+
+def exchanged_items(returns: DataFrame) -> DataFrame:
+    return returns.where(F.col("exchange_order_id").isNotNull()).select("order_id", "item_id")
+
+
 def return_summary(base: DataFrame, latest: DataFrame) -> DataFrame:
     """Per-customer returned, refunded and QC-failed items, regular and all rows.
 
     Each base row is one item and each item has at most one latest return,
     so distinct-item counts are row counts.
     """
-    ret = latest.where(F.col("return_item_id").isNotNull()).select(
-        "order_id", F.col("return_item_id").alias("item_id"), "refund_amount", "qc_status")
     rows = (base.where(F.col("customer_id").isNotNull())
             .select("customer_id", "order_id", "item_id", "exchange_flag")
-            .join(ret, ["order_id", "item_id"], "inner"))
+            .join(returned_items(latest), ["order_id", "item_id"], "inner"))
     reg = F.col("exchange_flag") == 0
     bad = F.col("qc_status") == "Bad Inventory"
     refunded = F.coalesce(F.col("refund_amount") > 0, F.lit(False))
@@ -290,8 +303,7 @@ def discount_summary(base_with_orders: DataFrame) -> DataFrame:
 
 def exchange_summary(base: DataFrame, returns: DataFrame) -> DataFrame:
     """Per-customer count of regular items that were exchanged."""
-    pairs = returns.where(F.col("exchange_order_id").isNotNull()).select("order_id", "item_id")
-    rows = regular_customer_rows(base).join(pairs, ["order_id", "item_id"], "left_semi")
+    rows = regular_customer_rows(base).join(exchanged_items(returns), ["order_id", "item_id"], "left_semi")
     return rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("exchanged_items"))
 
 
@@ -329,28 +341,78 @@ CUSTOMER_360_COLUMNS = [
 ]
 
 
-def customer_360(orders: DataFrame, items: DataFrame, returns: DataFrame, cases: DataFrame,
-                 stores: DataFrame, end: str | dt.date, months: int = WINDOW_MONTHS) -> DataFrame:
-    """The customer feature table: order totals left-joined to every other part.
+def item_table(base: DataFrame, items: DataFrame, returns: DataFrame, latest: DataFrame, cases: DataFrame) -> DataFrame:
+    """The item base with each item's return, exchange, order touches and loyalty orders beside it.
 
-    The item base is one plan used by six parts; its shuffles are identical
-    in each, so Spark reuses them rather than rescanning the fact tables.
+    Everything is looked up by order, which is how the base is already spread over
+    the tasks, so its rows stay where they are until they are summed.
     """
+    back = returned_items(latest).groupBy("order_id").agg(F.map_from_entries(F.collect_list(
+        F.struct("item_id", F.struct("refund_amount", "qc_status")))).alias("_returns"))
+    exchanged = exchanged_items(returns).groupBy("order_id").agg(F.collect_set("item_id").alias("_exchanged"))
+    loyal = loyalty_order_ids(items).withColumn("loyal", F.lit(True))
+    rows = base.where(F.col("customer_id").isNotNull())
+    for looked_up in (back, exchanged, order_touches(cases), loyal):
+        rows = rows.join(looked_up, "order_id", "left")
+    return rows.withColumn("_return", F.try_element_at("_returns", "item_id")).select(
+        *base.columns, "loyal", "_order_touches", "_return.*", F.col("_return").isNotNull().alias("returned"),
+        F.coalesce(F.array_contains("_exchanged", F.col("item_id")), F.lit(False)).alias("exchanged"))
+
+
+def item_totals(rows: DataFrame) -> DataFrame:
+    """All item sums of a customer, from one grouping by order and one by customer.
+
+    An order is either regular or a replacement as a whole. Sums over kinds of
+    items that a customer has none of are null.
+    """
+    regular = F.col("exchange_flag") == 0
+    cancelled = regular & (F.col("cancel_type") == CANCELLED) & F.col("loyal").isNull()
+    returned, exchanged = F.col("returned"), regular & F.col("exchanged")
+    bad = returned & (F.col("qc_status") == "Bad Inventory")
+    refunded = returned & F.coalesce(F.col("refund_amount") > 0, F.lit(False))
+    discounted, d = regular & F.col("discount").isNotNull(), F.col("discount")
+    counts = {"items": regular, "returned_items": regular & returned, "qc_fail_items": regular & bad,
+              "refunded_items": regular & refunded, "returned_items_all": returned, "qc_fail_items_all": bad,
+              "refunded_items_all": refunded, "cancelled_items": cancelled,
+              "exchanged_items": exchanged}
+    sums = {"net_sales": (regular, F.col("net_revenue")), "gross_sales": (regular, F.col("gross_revenue")),
+            "refund_amount": (regular & returned, F.col("refund_amount")),
+            "cancelled_net": (cancelled, F.col("net_revenue")), "cancelled_gross": (cancelled, F.col("gross_revenue")),
+            "net_discount": (discounted, d["grand_total"] + d["shipping"] + d["tax"] - d["total_after_discount"]),
+            **{part: (discounted, d[part]) for part in DISCOUNT_PARTS}}
+    per_order = rows.groupBy("customer_id", "order_id").agg(
+        F.max("order_date").alias("order_date"), F.first("order_type").alias("order_type"),
+        F.sum(F.when(regular, F.col("_order_touches"))).alias("touches"),
+        *[F.count_if(kind).alias(name) for name, kind in counts.items()],
+        *[F.sum(F.when(kind, value)).alias(name) for name, (kind, value) in sums.items()])
+    sold, online = F.col("items") > 0, F.col("order_type") == "online"
+    totals = per_order.groupBy("customer_id").agg(
+        F.max(F.when(sold, F.col("order_date"))).alias("last_order_date"), F.count_if(sold).alias("orders"),
+        F.count_if(sold & online).alias("online_orders"), F.count_if(sold & ~online).alias("offline_orders"),
+        F.count_if(F.col("cancelled_items") > 0).alias("cancelled_orders"), F.sum("touches").alias("_by_orders"),
+        *[F.sum(name).alias(name) for name in counts], *[_sum(name).alias(name) for name in sums])
+    parts = {"returned_items_all": ["returned_items", "qc_fail_items", "refunded_items", "qc_fail_items_all", "refunded_items_all"],
+             "cancelled_items": ["cancelled_orders"], "exchanged_items": []}
+    absent = {c: F.when(F.col(part) > 0, F.col(c)) for part, columns in parts.items() for c in (part, *columns)}
+    return totals.where("orders > 0").withColumns(absent)
+
+
+def customer_360(orders: DataFrame, items: DataFrame, returns: DataFrame, cases: DataFrame,
+                 stores: DataFrame, end: str | dt.date, months: int = WINDOW_MONTHS) -> DataFrame:
+    """The customer feature table: everything summed from items, joined with touches
+    logged against the customer, satisfaction, NPS and location."""
     base = base_rows(orders, items, returns, end, months)
     parts = [
-        ticket_contacts(base, cases),
+        customer_touches(cases),
         mean_csat(cases, orders).select("customer_id", "avg_csat"),
         latest_nps(orders, items, returns, end, months).select("customer_id", "recent_nps"),
-        return_summary(base, latest_returns(returns, orders)),
-        cancellation_summary(base, items),
-        discount_summary(base),
-        exchange_summary(base, returns),
         customer_location(orders, stores, end, months),
     ]
-    out = order_summary(base)
+    out = item_totals(item_table(base, items, returns, latest_returns(returns, orders), cases))
     for p in parts:
         out = out.join(p, "customer_id", "left")
-    return out.select(*CUSTOMER_360_COLUMNS)
+    contacts = F.coalesce("_by_orders", "_customer_touches").cast("bigint")
+    return out.withColumn("ticket_contacts", contacts).select(*CUSTOMER_360_COLUMNS)
 
 
 def nps_band(recent_nps: Column | str) -> Column:
