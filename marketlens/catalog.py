@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from marketlens.plans import campaigns as cp
 from marketlens.plans import customers as cu
+from marketlens.plans import hotel_accounts as ha
 from marketlens.plans import hotel_quality as hq
 from marketlens.plans import hotel_reports as hr
 from marketlens.plans import lookalike as la
 from marketlens.plans import pricing as pr
 from marketlens.plans import profiling as pf
 from marketlens.plans import report_history as rh
+from marketlens.plans import sales_analysis as sa
 from marketlens.plans import segments as sg
 from marketlens.operators.stats import stratified_split
 from marketlens.session import materialise, new_folder
@@ -135,6 +137,15 @@ def inactive_hotels(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataF
     return hq.inactive_hotels(t.hotels, t.hotel_bookings, t.hotel_visits, as_of)
 
 
+def hotel_scorecard(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    t = Tables(spark, base)
+    return ha.hotel_scorecard(t.hotels, t.hotel_bookings, t.hotel_visits, t.guest_surveys, as_of)
+
+
+def month_to_date_growth(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    return ha.month_to_date_growth(daily_sales(spark, base), as_of)
+
+
 def report_history(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     """Store the reports of all days, run yesterday again, and sum up what is stored."""
     store, today = new_folder(spark, "reports"), dt.date.fromisoformat(as_of)
@@ -247,6 +258,31 @@ def behaviour_ratios(spark: SparkSession, base: str, end: str = WINDOW_END) -> D
     return cu.behaviour_ratios(customer_360(spark, base, end))
 
 
+# ---------------------------------------------------------------- sales analysis
+
+def _item_rows(spark: SparkSession, base: str, end: str, months: int = cu.WINDOW_MONTHS) -> DataFrame:
+    t = Tables(spark, base)
+    return cu.base_rows(t.retail_orders, t.order_items, t.order_returns, end, months)
+
+
+def cohort_retention(spark: SparkSession, base: str, first: str = "2023-06-01", end: str = WINDOW_END) -> DataFrame:
+    """Cohorts of the customers who first ordered from ``first`` up to ``end``."""
+    start, last = dt.date.fromisoformat(first), dt.date.fromisoformat(end)
+    months = 12 * (last.year - start.year) + last.month - start.month + 1
+    return sa.cohort_retention(_item_rows(spark, base, end, months), start, last)
+
+
+def product_profit(spark: SparkSession, base: str, after: str = "2023-12-30", end: str = WINDOW_END) -> DataFrame:
+    """Profit of the eighteen months up to ``end``, with the costs entered after ``after``."""
+    t = Tables(spark, base)
+    return sa.product_profit(_item_rows(spark, base, end), cu.latest_returns(t.order_returns, t.retail_orders), t.products,
+                             dt.date.fromisoformat(after), dt.date.fromisoformat(end))
+
+
+def product_recommendations(spark: SparkSession, base: str, end: str = WINDOW_END) -> DataFrame:
+    return sa.product_recommendations(_item_rows(spark, base, end), Tables(spark, base).products)
+
+
 # ---------------------------------------------------------------- customer profiling
 
 def _matrix(spark: SparkSession, base: str, end: str) -> DataFrame:

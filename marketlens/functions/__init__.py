@@ -12,6 +12,7 @@ from marketlens.functions.columns import (
     signed_power,
     strip_prefix,
     sum_or_zero,
+    sum_or_zero,
     to_snake,
 )
 
@@ -24,7 +25,7 @@ __all__ = [
     "round_half_even",
     "safe_ratio",
     "signed_power",
-    "strip_prefix",
+    "strip_prefix", "sum_or_zero",
     "sum_or_zero",
     "to_snake",
 ]

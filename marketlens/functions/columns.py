@@ -41,6 +41,11 @@ def null_safe_divide(num: Column | str, den: Column | str) -> Column:
     return F.when(d != 0, n / d)
 
 
+def sum_or_zero(value: Column | str, kind: str) -> Column:
+    """Sum as type ``kind``, 0 where there is nothing to add."""
+    return F.coalesce(F.sum(value), F.lit(0)).cast(kind)
+
+
 def safe_ratio(num: Column | str, den: Column | str, on_zero: float = 0.0) -> Column:
     """num / den as a double; ``on_zero`` when den is 0 (covers x/0 and 0/0)."""
     n, d = _col(num).cast("double"), _col(den).cast("double")

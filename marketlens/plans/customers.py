@@ -84,7 +84,7 @@ def base_rows(orders: DataFrame, items: DataFrame, returns: DataFrame, end: str
     ).select("order_id", "customer_id", F.to_date("created_at").alias("order_date"),
              F.col("created_at").alias("order_created_at"), "order_type", "cancel_type")
     i = items.where(F.col("classification") != LOYALTY).select(
-        "item_id", "order_id", "net_revenue", "gross_revenue", "discount")
+        "item_id", "order_id", "product_id", "net_revenue", "gross_revenue", "discount")
     exch = exchange_order_ids(returns).withColumn("_exch", F.lit(1))
     return (o.join(i, "order_id", "inner").join(exch, "order_id", "left")
             .withColumn("exchange_flag", F.coalesce(F.col("_exch"), F.lit(0)).cast("int"))

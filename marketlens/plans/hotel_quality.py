@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions import day_from_file_name
+from marketlens.functions import day_from_file_name, sum_or_zero
 from marketlens.operators.relational import latest_per_key
 from marketlens.plans.hotel_reports import (
     MONEY_SUM,
@@ -45,13 +45,10 @@ def booking_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
     found = rows(before.join(changed, "booking_id", "left"), F.coalesce("_touched", no), no, no, 0).unionByName(
         rows(after, loaded, F.col("status") == "new", F.col("status") == "replaced", 1))
 
-    def total(c: str, name: str, kind: str) -> Column:
-        return F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(name)
-
     return found.groupBy(*day).agg(
         F.max("touched").alias("_touched"), F.sum("new").alias("new_bookings"), F.sum("changed").alias("changed_bookings"),
-        total("room_nights_0", "room_nights_before", "bigint"), total("room_nights_1", "room_nights_after", "bigint"),
-        total("gmv_0", "gmv_before", MONEY_SUM), total("gmv_1", "gmv_after", MONEY_SUM)).where("_touched").drop("_touched")
+        sum_or_zero("room_nights_0", "bigint").alias("room_nights_before"), sum_or_zero("room_nights_1", "bigint").alias("room_nights_after"),
+        sum_or_zero("gmv_0", MONEY_SUM).alias("gmv_before"), sum_or_zero("gmv_1", MONEY_SUM).alias("gmv_after")).where("_touched").drop("_touched")
 
 
 # Validation reasons in the order they are tested; a row gets the first that applies.
