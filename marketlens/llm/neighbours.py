@@ -1,6 +1,7 @@
 """Approximate nearest neighbours by robust-pruned directed graphs, one per shard.
 
-A shard holds a bounded number of vectors. For each vector a greedy search through
+A shard holds a bounded number of vectors. As every query visits every shard, there
+are only as many as can be built at once, until memory asks for more. For each vector a greedy search through
 the graph so far proposes neighbours; pruning keeps the nearest and drops those
 that a kept one is clearly closer to, so that edges lead in different directions.
 A query walks each shard's graph with a beam of the best vectors seen.
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from marketlens.llm.tasks import lowest_per_key, slices, stored
 from marketlens.llm.vectors import matrix, usable
 
-SHARD = 8192  # vectors of one graph
+SHARD = 8192  # vectors of one graph, while there are tasks for more graphs
+LARGEST = 65536  # vectors of one graph that fit into a task's memory
 DEGREE = 32  # edges of a vector
 RELAXED = 1.2  # how much closer a kept neighbour must be to make another one needless
 TOGETHER = 512  # searches made at once
@@ -135,7 +137,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, beam: int = 160
     distinct = stored(lowest_per_key(own, "embedding", "vec_id", k + 1)
                       .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
                       .withColumn("size", F.size("embedding")))
-    sizes = distinct.groupBy("size").agg(F.ceil(F.count("*") / SHARD).cast("int").alias("shards"))
+    at_once = F.least(F.ceil(F.count("*") / SHARD), F.lit(vectors.sparkSession.sparkContext.defaultParallelism))
+    sizes = distinct.groupBy("size").agg(F.greatest(at_once, F.ceil(F.count("*") / LARGEST)).cast("int").alias("shards"))
     dealt = distinct.join(sizes, "size").select(
         "size", F.pmod(F.xxhash64("embedding"), F.col("shards")).cast("int").alias("shard"), F.lit(0).alias("query"),
         "ids", "embedding")
@@ -160,17 +163,22 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, beam: int = 160
 
     def answers(part: pa.RecordBatch, graph: Graph, points: np.ndarray, ids: list[list[int]]) -> pa.RecordBatch:
         asked = matrix(part.column("embedding"))
-        found = graph.search(asked, max(beam, k + 1))[:, :k + 1]
+        found = graph.search(asked, max(beam, k + 1))
+        exact = np.where(found >= 0, np.einsum("qd,qnd->qn", asked, points[found]), -np.inf)
+        smallest = np.array([i[0] for i in ids])[found]
+        best = np.lexsort((smallest, -exact), axis=1)[:, :k + 1]  # by double precision, ties to the smaller id
+        found, exact = np.take_along_axis(found, best, 1), np.take_along_axis(exact, best, 1)
         query, place = np.nonzero(found >= 0)
-        row = found[query, place]
-        score = (asked[query] * points[row]).sum(axis=1)
+        row, score = found[query, place], exact[query, place]
         many = np.array([len(ids[r]) for r in row], int)
         query_id = np.array([q[0] for q in part.column("ids").to_pylist()])[query]
         out = np.repeat(query_id, many), np.array([i for r in row for i in ids[r]], int), np.repeat(score, many)
         other = out[0] != out[1]
         return pa.record_batch([pa.array(c[other]) for c in out], names=["query_id", "vec_id", "score"])
 
-    found = (dealt.unionByName(asked).repartition("size", "shard").sortWithinPartitions("size", "shard", "query", "ids")
+    graphs = max(1, sizes.agg(F.sum("shards")).first()[0] or 0)
+    task = F.pmod(F.col("shard") + F.col("size"), F.lit(graphs)).cast("int")  # a task for each shard
+    found = (dealt.unionByName(asked).repartitionById(graphs, task).sortWithinPartitions("size", "shard", "query", "ids")
              .mapInArrow(run, "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
