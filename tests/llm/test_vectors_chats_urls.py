@@ -24,6 +24,7 @@ def odd_vectors(first, size=16):
 
 def test_nearest_vectors_reach_the_recall(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD", 700)
+    monkeypatch.setattr(neighbours, "LARGEST", 1400)
     data = np.random.default_rng(0).normal(size=(2000, 16)).astype(np.float32)
     data[50:90] = 3 * data[50]  # copies, more than are asked for, and long enough to be nearest to each other
     table = vectors(spark, [*((i, v, 1) for i, v in enumerate(data.tolist())), *odd_vectors(5000)])
@@ -48,9 +49,10 @@ def test_few_vectors_give_all_candidates(spark):
         (0, 1, 2.0), (0, 2, 2.0), (1, 2, 4.0), (1, 0, 2.0), (2, 1, 4.0), (2, 0, 2.0)]
 
 
-@pytest.mark.parametrize("most", [16, 2048])
-def test_near_vectors_equal_brute_force(spark, monkeypatch, most):
+@pytest.mark.parametrize(("most", "each"), [(16, 32), (2048, 32), (2048, 0.1)])  # the last needs more pivots
+def test_near_vectors_equal_brute_force(spark, monkeypatch, most, each):
     monkeypatch.setattr(pivots, "MOST", most)
+    monkeypatch.setattr(pivots, "EACH", each)
     rng = np.random.default_rng(1)
     base = rng.normal(size=(12, 32))
     data = np.concatenate([base[rng.integers(0, 12, 200)] + 0.13 * rng.normal(size=(200, 32)), base[:3], base[:3]])
