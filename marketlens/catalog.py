@@ -447,7 +447,8 @@ def segment_clustering(spark: SparkSession, base: str, as_of: str = AS_OF, seed:
 
 
 def buyer_cohorts(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
-    return la.buyer_cohorts(lifetime_features(spark, base, as_of))
+    shares = [f"share_{c}" for c in la.PRODUCT_CATEGORIES]
+    return la.buyer_cohorts(sg.lifetime_features(Tables(spark, base).customer_snapshot, as_of, columns=shares))
 
 
 def _lookalike(spark: SparkSession, base: str, as_of: str) -> la.Lookalike:
