@@ -1,6 +1,6 @@
 """Customer profiling: behaviour matrix, PCA, k-means, a random forest that
 learns the clusters, a 0-100 value score and profile labels, merged into
-the stored profiles.
+a stored table of profiles.
 
 Everything up to the matrix is one DataFrame plan. The matrix is then kept
 (checkpointed when a shared folder is configured) because the model fits
@@ -249,7 +249,8 @@ def customer_score(matrix: DataFrame, weights: dict[str, float] | None = None,
     if lo is None or hi is None:
         return rows.withColumn("score", F.lit(None).cast("double"))
     x = F.least(F.greatest(F.col("raw_score"), F.lit(lo)), F.lit(hi))
-    score = F.lit(100.0) * (x - F.lit(lo)) / F.lit(hi - lo) if hi != lo else F.lit(None).cast("double")
+    # Divided first, so that rounding takes no score beyond 100.
+    score = F.lit(100.0) * ((x - F.lit(lo)) / F.lit(hi - lo)) if hi != lo else F.lit(None).cast("double")
     return rows.withColumn("score", score)
 
 
