@@ -1,18 +1,19 @@
 """Near-duplicate documents by SimHash fingerprints and anchor-point covering.
 
-A fingerprint has 64 bits. Two fingerprints that differ in at most ``max_bits``
-bits differ in at most one bit of some block, when the bits are cut into
-``max_bits // 2 + 1`` blocks. In each block the anchors are the words of a
-perfect Hamming code (with the bits beyond the code's length as they are), so
-every value lies within one bit of its nearest anchor. A fingerprint is sent to
-all anchors within that covering radius plus the one bit of the block, as far as
-they are nearest to any value one bit away; close fingerprints thus always meet.
+A fingerprint has 64 bits, cut into blocks. A key is one block or several side by
+side; there are so many blocks that two fingerprints which differ in at most
+``max_bits`` bits differ in at most one bit of some key. For each key the anchors
+are the words of a perfect Hamming code (with the bits beyond the code's length as
+they are), so every value lies within one bit of its nearest anchor. A fingerprint
+is sent to all anchors within that covering radius plus the one bit of the key, as
+far as they are nearest to any value one bit away; close fingerprints thus always
+meet. Large tables have longer keys, so that few others meet at an anchor.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,9 @@ from marketlens.llm.components import components
 from marketlens.llm.tasks import annotate, paired_parts, slices, stored
 
 SEED = 42
-CODE_BITS = 15
 MOST = 8192  # rows compared with each other in one block
 SHORT = 48  # groups up to this size are compared row by row, all groups at once
+COPY = 2000  # comparisons that cost as much as sending a fingerprint to one more anchor
 
 
 def fingerprint(text: bytes, words: int) -> int:
@@ -52,29 +53,48 @@ def fingerprints(docs: DataFrame, words: int) -> DataFrame:
     return annotate(docs, StructType().add("bits", "long"), compute, keep=["doc_id"])
 
 
-def nearest_codewords() -> np.ndarray:
-    """The nearest word of the Hamming code for every value of ``CODE_BITS`` bits."""
-    values = np.arange(1 << CODE_BITS)
-    syndrome = np.zeros_like(values)
-    for i in range(CODE_BITS):
-        syndrome ^= ((values >> i) & 1) * (i + 1)
-    return np.where(syndrome, values ^ (1 << np.maximum(syndrome - 1, 0)), values)
+def keys(max_bits: int, joined: int) -> list[list[int]]:
+    """The bit positions of each key of ``joined`` blocks.
+
+    If every key held two differing bits or more, the blocks together would
+    hold more than ``max_bits``.
+    """
+    blocks = max_bits // 2 + 1 if joined == 1 else max(max_bits + joined - 1, joined)
+    edges = np.linspace(0, 64, blocks + 1).astype(int).tolist()
+    return [[at for i in chosen for at in range(edges[i], edges[i + 1])] for chosen in combinations(range(blocks), joined)]
+
+
+def joined_blocks(rows: int, max_bits: int) -> int:
+    """How many blocks to join in a key: more keys cost copies, longer keys save comparisons."""
+    def cost(joined: int) -> float:
+        found = keys(max_bits, joined)
+        bits = len(found[0])
+        checks = (bits + 1).bit_length() - 1  # a Hamming code of 2 ** checks - 1 bits
+        copies = 2 ** (checks - 1) + bits - 2 ** checks + 1
+        return len(found) * copies * (COPY + rows * copies / 2 ** (bits - checks))
+
+    return min(range(1, 5), key=cost)
 
 
-def anchors(bits: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+def anchors(bits: np.ndarray, max_bits: int, joined: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Anchors that each fingerprint is sent to: row numbers and anchor numbers."""
-    nearest, blocks = nearest_codewords(), max_bits // 2 + 1
-    edges = np.linspace(0, 64, blocks + 1).astype(int)
-    rows, found = [], []
-    for block, (low, high) in enumerate(zip(edges, edges[1:])):
-        value = ((bits.view(np.uint64) >> np.uint64(low)) & np.uint64((1 << int(high - low)) - 1)).astype(np.int64)
-        near = value[:, None] ^ np.concatenate([[0], 1 << np.arange(high - low)])
-        mask = (1 << CODE_BITS) - 1
-        homes = np.sort(nearest[near & mask] | (near & ~mask), axis=1)
+    rows, found, chosen = [], [], keys(max_bits, joined)
+    for number, key in enumerate(chosen):
+        code = 2 ** ((len(key) + 1).bit_length() - 1) - 1
+        value, syndrome = np.zeros((2, len(bits)), np.int64)
+        for i, at in enumerate(key):
+            bit = (bits >> at) & 1
+            value |= bit << i
+            if i < code:
+                syndrome ^= bit * (i + 1)
+        # The value itself and each one a bit away, with the bit that leads on to the nearest code word.
+        flips = np.concatenate([[0], 1 << np.arange(len(key))])
+        off = syndrome[:, None] ^ np.concatenate([np.arange(code + 1), np.zeros(len(key) - code, int)])
+        homes = np.sort(value[:, None] ^ flips ^ np.where(off, 1 << np.maximum(off - 1, 0), 0), axis=1)
         new = np.ones(homes.shape, bool)
         new[:, 1:] = homes[:, 1:] != homes[:, :-1]
         rows.append(np.nonzero(new)[0])
-        found.append(homes[new] * blocks + block)
+        found.append(homes[new] * len(chosen) + number)
     return np.concatenate(rows), np.concatenate(found)
 
 
@@ -116,11 +136,12 @@ def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     """Links a, b that connect all values of ``bits`` differing in ``max_bits`` bits or fewer."""
     if not 0 <= max_bits <= 7:
         raise ValueError("max_bits must lie between 0 and 7")
+    joined = joined_blocks(distinct.count(), max_bits)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, 4096):
             bits = rows.column(0).to_numpy(zero_copy_only=False)
-            at, anchor = anchors(bits, max_bits)
+            at, anchor = anchors(bits, max_bits, joined)
             yield pa.record_batch([pa.array(anchor), pa.array(bits[at])], names=["anchor", "bits"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -63,6 +63,11 @@ def swapped(words: set[str], groups: list[list[str]]) -> Iterator[set[str]]:
                     yield words - {name} | {other}
 
 
+def changes(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features that only one of two texts has; those of both add nothing to the difference of their scores."""
+    return np.setdiff1d(one, other, assume_unique=True), np.setdiff1d(other, one, assume_unique=True)
+
+
 @dataclass
 class ToxicityModel:
     """One weight for each feature and the score of a text that has none."""
@@ -96,7 +101,7 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, pairs: list[tuple[np.ndarray,
     """Fit weights by proximal gradient steps.
 
     ``pairs`` holds the features of labelled texts beside those of their swapped
-    copies. Both classes count alike. Features that tell the classes apart no
+    copies; features that both have may be left out. Both classes count alike. Features that tell the classes apart no
     better than chance are left out first; those that a swap changes stay in.
     Without texts of both classes nothing is learnt, and no text scores 0.5 or more.
     """
@@ -149,17 +154,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, grou
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
             words = [set(WORD.findall(t.lower())) for t in rows.column(1).to_pylist()]
-            own = pa.array([encode(w).astype("<i4").tobytes() for w in words], pa.binary())
-            swaps = pa.array([[encode(s).astype("<i4").tobytes() for s in swapped(w, groups)] for w in words],
-                             pa.list_(pa.binary()))
-            yield pa.record_batch([rows.column(0), own, swaps], names=["toxic", "own", "swaps"])
+            own = [encode(w) for w in words]
+            swaps = [[[part.tobytes() for part in changes(o, encode(s))] for s in swapped(w, groups)]
+                     for w, o in zip(words, own)]
+            yield pa.record_batch([rows.column(0), pa.array([o.tobytes() for o in own], pa.binary()),
+                                   pa.array(swaps, pa.list_(pa.list_(pa.binary())))], names=["toxic", "own", "swaps"])
 
     marked = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"))
     sample = (sampled(docs, marked, "toxic", per_class)
-              .mapInArrow(read, "toxic int, own binary, swaps array<binary>").collect())
+              .mapInArrow(read, "toxic int, own binary, swaps array<array<binary>>").collect())
     sample.sort(key=lambda r: (r.toxic, bytes(r.own)))
     rows = [np.frombuffer(r.own, "<i4") for r in sample]
-    pairs = [(own, np.frombuffer(s, "<i4")) for own, r in zip(rows, sample) for s in r.swaps]
+    pairs = [(np.frombuffer(gone, "<i4"), np.frombuffer(new, "<i4")) for r in sample for gone, new in r.swaps]
     return fit(rows, np.array([r.toxic for r in sample]), pairs, penalty)
 
 

@@ -9,11 +9,19 @@ even the lower bound of its share is high. All of it is DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.tasks import stored
 
+# Suffixes of two parts under which anyone can register a domain.
+TWO_PART_SUFFIXES = [
+    "ac.jp", "ac.uk", "co.id", "co.il", "co.in", "co.jp", "co.kr", "co.nz", "co.th", "co.uk", "co.za", "com.ar", "com.au",
+    "com.br", "com.cn", "com.co", "com.hk", "com.mx", "com.my", "com.sg", "com.tr", "com.tw", "com.ua", "com.vn", "ne.jp",
+    "net.au", "or.jp", "org.au", "org.uk",
+]
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -57,7 +65,16 @@ def strength(groups: DataFrame) -> float:
     return 1000.0 if beyond <= 0 else min(1000.0, max(1.0, (share * (1 - share) - spread) / beyond))
 
 
-def host_reputations(hosts: DataFrame, outcomes: DataFrame, z: float = 1.64) -> DataFrame:
+def domain_of(host: str, suffixes: Sequence[str]) -> tuple[Column, Column]:
+    """The registered domain of a host and its suffix, which has two parts if it is one of ``suffixes``."""
+    two = F.substring_index(host, ".", -2)
+    long = two.isin(*suffixes)
+    return (F.when(long, F.substring_index(host, ".", -3)).otherwise(two),
+            F.when(long, two).otherwise(F.substring_index(host, ".", -1)))
+
+
+def host_reputations(hosts: DataFrame, outcomes: DataFrame, z: float = 1.64,
+                     suffixes: Sequence[str] = TWO_PART_SUFFIXES) -> DataFrame:
     """Shrunk share of bad pages for every host of ``hosts``.
 
     ``outcomes`` has a host and ``bad`` (0 or 1) per labelled page. Returns host,
@@ -65,8 +82,9 @@ def host_reputations(hosts: DataFrame, outcomes: DataFrame, z: float = 1.64) ->
     standard deviations below it). Without outcomes every share is 0.
     """
     counted = outcomes.where("bad is not null").groupBy("host").agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
+    domain, suffix = domain_of("host", suffixes)
     counts = stored(hosts.select("host").distinct().join(counted, "host", "full").select(
-        "host", F.substring_index("host", ".", -2).alias("domain"), F.substring_index("host", ".", -1).alias("suffix"),
+        "host", domain.alias("domain"), suffix.alias("suffix"),
         F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("bad", F.lit(0)).alias("bad")))
     total = counts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
     share, known = F.lit((total.bad or 0) / (total.n or 1)), counts

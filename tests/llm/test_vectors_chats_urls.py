@@ -113,3 +113,14 @@ def test_pages_by_rule_and_reputation(spark):
         ("spam.test.io", "/new", None, "block"), ("once.test.org", "/2", None, "allow"), ("", "", None, "allow"),
         ("", "", None, "allow"), ("x.com", "", None, "allow"), ("b.net", "", None, "allow")]
     assert urls.judge_pages(pages, outcomes.limit(0), rules).where("verdict = 'block'").count() == 2
+
+
+def test_subdomains_share_the_reputation_of_a_site_under_a_two_part_suffix(spark):
+    # Made-up hosts: one bad site among good ones.
+    outcomes = [("a.shop.co.uk", 1)] * 60 + [(f"good{i}.co.uk", 0) for i in range(80)]
+    hosts = spark.createDataFrame([("new.shop.co.uk",), ("new.co.uk",), ("co.uk",), ("",)], "host string")
+    found = spark.createDataFrame(outcomes, "host string, bad int")
+    low = {r.host: r.bad_share_low for r in urls.host_reputations(hosts, found).collect()}
+    assert low["new.shop.co.uk"] > 0.5 > max(low["new.co.uk"], low["co.uk"], low[""])
+    low = {r.host: r.bad_share_low for r in urls.host_reputations(hosts, found, suffixes=[]).collect()}
+    assert low["new.shop.co.uk"] == low["new.co.uk"]
