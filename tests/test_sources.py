@@ -55,6 +55,20 @@ def test_zip_member_values_and_header(spark):
         landed.read_zipped_visits(spark, folder).collect()
 
 
+def test_small_archives_share_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="ml-zip-")
+    for i in range(40):
+        _archive(folder, f"{i}.zip", {"visits.csv": f"hotel_ref,visits,orders\n{i},1,2\n"})
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1")  # the scan has a partition for each archive
+    try:
+        got = landed.read_zipped_visits(spark, folder)
+        assert sorted(int(r.hotel_ref) for r in got.collect()) == list(range(40))
+        assert got.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism < 40
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_zip_member_records_end_only_at_line_breaks(spark):
     folder = tempfile.mkdtemp(prefix="ml-zip-")
     # Made-up ids holding characters that look like line ends, and quoted line breaks, commas and quotes.
