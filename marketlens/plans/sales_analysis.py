@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import null_safe_divide, sum_or_zero
 from marketlens.plans.customers import CANCELLED, MONEY_SUM, regular_customer_rows
+from marketlens.session import stored
 
 WALK_IN = "0000000000"  # stands for all customers who left no number
 DISCONTINUED = "Discontinued"
+BROADCAST_PAIRS = 4_000_000  # pairs of like products; about 200 MB in an executor
+COMPARED_PER_TASK = 4_000_000  # pairs of an ordered product and one like it
 
 
 def uncancelled(base: DataFrame) -> DataFrame:
@@ -82,27 +85,45 @@ def product_profit(base: DataFrame, latest_returns: DataFrame, products: DataFra
                        null_safe_divide("profit", "kept").alias("margin"))
 
 
+def product_likeness(sets: DataFrame, products: DataFrame) -> DataFrame:
+    """Likeness (cosine) of each product to every product on offer that the same customers ordered.
+
+    A product on offer is also paired with itself. ``of_product`` is the number of customers of ``product``.
+    """
+    pairs = stored(sets.select("customers", "products", F.posexplode("products").alias("at", "product"))
+                   .select("customers", "product", F.explode(F.expr("slice(products, at + 1, size(products))")).alias("other"))
+                   .groupBy("product", "other").agg(F.sum("customers").alias("both")))  # product <= other: sets are sorted
+    alone = pairs.where("product = other")
+    turned = pairs.where("product <> other").select(F.col("other").alias("product"), F.col("product").alias("other"), "both")
+    offered = products.where(~F.coalesce(F.col("range_type") == DISCONTINUED, F.lit(False)))
+    return (pairs.union(turned)
+            .join(alone.select("product", F.col("both").alias("of_product")), "product")
+            .join(alone.select("other", F.col("both").alias("of_other")), "other")
+            .join(offered.select(F.col("product_id").alias("other")), "other")
+            .select("product", "other", "of_product", (F.col("both") / F.sqrt(F.col("of_product") * F.col("of_other"))).alias("likeness")))
+
+
 def product_recommendations(base: DataFrame, products: DataFrame, most: int = 5) -> DataFrame:
     """Up to ``most`` products that each customer hasn't ordered, by their likeness to those ordered.
 
     Two products are alike if the same customers order both (cosine). Customers
     with the same products share one list, so likeness and lists are worked out
-    once for each different set of products. A set is at most the catalogue.
+    once for each different set of products, which goes by its first buyer. Sets
+    are dealt out by buyer and meet the likeness table where they are, so scores
+    aren't shuffled unless that table is too large to broadcast.
     """
-    bought = known_customers(base).groupBy("customer_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-    sets = bought.groupBy("products").agg(F.count("*").alias("customers"))
-    together = (sets.withColumn("product", F.explode("products")).withColumn("other", F.explode("products"))
-                .groupBy("product", "other").agg(F.sum("customers").alias("both")))
-    alone = together.where("product = other")
-    alike = (together.where("product <> other")
-             .join(alone.select("product", F.col("both").alias("of_product")), "product")
-             .join(alone.select("other", F.col("both").alias("of_other")), "other")
-             .join(products.where(~F.coalesce(F.col("range_type") == DISCONTINUED, F.lit(False)))
-                   .select(F.col("product_id").alias("other")), "other")
-             .select("product", "other", (F.col("both") / F.sqrt(F.col("of_product") * F.col("of_other"))).alias("likeness")))
-    scores = (sets.select("products", F.explode("products").alias("product")).join(alike, "product")
-              .where(~F.array_contains("products", F.col("other")))
-              .groupBy("products", "other").agg(F.round(F.sum("likeness"), 6).alias("score")).where("score > 0"))
-    rank = F.row_number().over(Window.partitionBy("products").orderBy(F.desc("score"), "other"))
+    bought = stored(known_customers(base).groupBy("customer_id").agg(F.sort_array(F.collect_set("product_id")).alias("products")))
+    sets = stored(bought.groupBy("products").agg(F.count("*").alias("customers"), F.min("customer_id").alias("buyer")))
+    alike = stored(product_likeness(sets, products))
+    pairs, compared = alike.agg(F.count("*"), F.sum("of_product")).first()
+    likeness = alike.select("product", "other", "likeness")
+    scores = (sets.repartition((compared or 0) // COMPARED_PER_TASK + 1, "buyer")
+              .select("buyer", F.explode("products").alias("product"))
+              .join(F.broadcast(likeness) if pairs <= BROADCAST_PAIRS else likeness, "product")
+              .groupBy("buyer", "other").agg(F.round(F.sum("likeness"), 6).alias("score"),
+                                             F.bool_or(F.col("product") == F.col("other")).alias("ordered"))
+              .where("score > 0 and not ordered"))
+    rank = F.row_number().over(Window.partitionBy("buyer").orderBy(F.desc("score"), "other"))
     best = scores.withColumn("rank", rank).where(F.col("rank") <= most)
-    return bought.join(best, "products").select("customer_id", "rank", F.col("other").alias("product_id"), "score")
+    return (bought.join(sets.select("products", "buyer"), "products").select("customer_id", "buyer").join(best, "buyer")
+            .select("customer_id", "rank", F.col("other").alias("product_id"), "score"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 from decimal import Decimal
 
 import pytest
@@ -91,7 +92,11 @@ def test_profit_takes_returns_and_mean_costs(spark):
     assert got[2] == (None, None, 1, 0, 0, 0, 0.0, None, None, None)
 
 
-def test_recommendations_against_plain_sums(spark):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_recommendations_against_plain_sums(spark, monkeypatch, capsys, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(sa, "BROADCAST_PAIRS", 0)
+        monkeypatch.setattr(sa, "COMPARED_PER_TASK", 2)
     baskets = {"a": [1, 2, 2], "b": [1, 2, 3], "c": [2, 3, 4], "d": [1], "e": [1], "f": [5], "g": [1, 4], "h": [6, 1]}
     sold = [(c, n, "2025-05-01", p, 1, None) for n, (c, ps) in enumerate(baskets.items()) for p in ps]
     sold += [("0000000000", 90, "2025-05-01", p, 1, None) for p in (1, 5)]
@@ -104,6 +109,10 @@ def test_recommendations_against_plain_sums(spark):
                   for q in (1, 2, 3, 5) if q not in ps}
         best = sorted((-s, q) for q, s in scores.items() if s > 0)[:2]
         expected |= {(c, at): (q, -s) for at, (s, q) in enumerate(best, 1)}
-    got = sa.product_recommendations(base_rows(spark, sold), products, most=2).collect()
+    recommended = sa.product_recommendations(base_rows(spark, sold), products, most=2)
+    got = recommended.collect()
     assert {(r.customer_id, r["rank"]): (r.product_id, r.score) for r in got} == expected and len(got) == len(expected)
     assert expected["d", 1] == expected["e", 1] and ("f", 1) not in expected
+    if broadcast:
+        recommended.explain()
+        assert not re.search(r"Exchange hashpartitioning\([^)]*other", capsys.readouterr().out)  # scores stay where they are
